@@ -27,9 +27,13 @@ from lightmaps.sources.tables import Campaign, bounded_broadcast, sensor_ids
 
 
 def campaign_samples(spark: SparkSession, root: str, spec: LightTableSpec, axes: tuple[str, ...],
-                     required: tuple[str, ...] | None = None) -> tuple[DataFrame, list[int]]:
-    """Normalised PMT samples of a light-table campaign, and the PMT ids in catalogue order."""
-    camp = Campaign(spark, root, spec.campaign)
+                     required: tuple[str, ...] | None = None,
+                     files: DataFrame | None = None) -> tuple[DataFrame, list[int]]:
+    """Normalised PMT samples of a light-table campaign, and the PMT ids in catalogue order.
+
+    ``files`` (a ``file_id`` column) limits the job to some of the campaign's files.
+    """
+    camp = Campaign(spark, root, spec.campaign, files)
     ids = sensor_ids(camp.catalog("pmts"))
     photons = bounded_broadcast(photon_counts(camp.table("configuration")))
     samples = pmt_samples(camp.table("sns_response"), camp.table("particles"), photons,
@@ -39,7 +43,7 @@ def campaign_samples(spark: SparkSession, root: str, spec: LightTableSpec, axes:
 
 def light_table(spark: SparkSession, root: str, spec: LightTableSpec, axes: tuple[str, ...],
                 value: str = "mean", required: tuple[str, ...] | None = None,
-                sensors: str = "catalog") -> DataFrame:
+                sensors: str = "catalog", files: DataFrame | None = None) -> DataFrame:
     """Wide light or error table ``x, y[, z], {prefix}_{id}..., {prefix}_total``.
 
     ``value`` is ``mean`` (the light table) or ``err`` (percent spread).  A
@@ -47,7 +51,7 @@ def light_table(spark: SparkSession, root: str, spec: LightTableSpec, axes: tupl
     follow the PMT catalogue; ``sensors="observed"`` keeps only PMTs holding at
     least one value.
     """
-    samples, ids = campaign_samples(spark, root, spec, axes, required)
+    samples, ids = campaign_samples(spark, root, spec, axes, required, files)
     cells = cell_stats(samples, axes)
     if sensors == "observed":
         ids = observed_sensors(cells, value)

@@ -27,8 +27,7 @@ from lightmaps.plans.light import campaign_samples
 from lightmaps.presets import S2_SPEC, SIMULATOR_VERSION, LightTableSpec
 from lightmaps.session import new_work_dir
 from lightmaps.sources.bundles import metadata_frame, write_moments
-from lightmaps.sources.tables import Campaign, bounded_broadcast, sensor_ids
-from lightmaps.operators.events import photon_counts, pmt_samples
+from lightmaps.sources.tables import Campaign, sensor_ids
 
 AXES = ("x", "y", "z")
 MOMENT_COLS = ["N", "sum", "sum2"]
@@ -48,18 +47,7 @@ def file_moments(spark: SparkSession, root: str, spec: LightTableSpec = S2_SPEC,
     ``files`` (a ``file_id`` column) restricts the job to some of the
     campaign's files, so newly landed files are processed without old ones.
     """
-    if files is None:
-        samples, _ = campaign_samples(spark, root, spec, AXES)
-    else:
-        camp = Campaign(spark, root, spec.campaign)
-        ids = sensor_ids(camp.catalog("pmts"))
-        chosen = bounded_broadcast(files.select("file_id").distinct())
-
-        def only(name: str) -> DataFrame:
-            return camp.table(name).join(chosen, "file_id", "left_semi")
-
-        photons = bounded_broadcast(photon_counts(only("configuration")))
-        samples = pmt_samples(only("sns_response"), only("particles"), photons, ids, spec.grid, AXES)
+    samples, _ = campaign_samples(spark, root, spec, AXES, files=files)
     return partial_moments(samples, by_file=True)
 
 

@@ -118,14 +118,20 @@ class Campaign:
     every table read through :meth:`table`.
     """
 
-    def __init__(self, spark: SparkSession, root: str, name: str | None):
+    def __init__(self, spark: SparkSession, root: str, name: str | None,
+                 only: DataFrame | None = None):
         self.spark, self.root, self.name = spark, root, name
+        self.only = only
         self._bounds = None
         self._ids = None
 
     def run_files(self) -> DataFrame:
+        """The campaign's manifest rows (further limited to ``only`` when given)."""
         rf = read_table(self.spark, self.root, "run_files")
-        return rf if self.name is None else rf.where(F.col("campaign") == self.name)
+        rf = rf if self.name is None else rf.where(F.col("campaign") == self.name)
+        if self.only is not None:
+            rf = rf.join(self.only.select("file_id").distinct(), "file_id", "left_semi")
+        return rf
 
     def _prepare(self) -> None:
         if self._bounds is not None:
@@ -139,7 +145,7 @@ class Campaign:
     def table(self, name: str) -> DataFrame:
         """Rows of table ``name`` that belong to this campaign's run files."""
         df = read_table(self.spark, self.root, name)
-        if self.name is None:
+        if self.name is None and self.only is None:
             return df
         self._prepare()
         lo, hi, n = self._bounds
