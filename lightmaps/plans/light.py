@@ -22,6 +22,7 @@ from lightmaps.operators.events import (
     voxelise,
 )
 from lightmaps.operators.tables import cell_stats, observed_sensors, voxel_distinct, wide_table
+from lightmaps.plans import reference_sql as rs
 from lightmaps.presets import S1_SPEC, S2_SPEC, LightTableSpec
 from lightmaps.sources.tables import Campaign, bounded_broadcast, sensor_ids
 
@@ -150,3 +151,70 @@ def voxel_grid(spark: SparkSession, root: str) -> DataFrame:
         cols += [lo.alias(f"{name}_lo"), (lo + F.lit(ax.width)).alias(f"{name}_hi"),
                  (lo + F.lit(ax.width / 2)).alias(name)]
     return out.select("ix", "iy", "iz", *cols, F.coalesce("events", F.lit(0)).alias("events"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+PMT_IDS = list(range(60))  # the PMT catalogue: ids 0..59
+_S1, _S2 = S1_SPEC.grid, S2_SPEC.grid
+
+
+def _wide_sql(spec: LightTableSpec, axes: tuple[str, ...], stat: str, required: tuple[str, ...] | None = None) -> str:
+    ax = spec.grid.axes()
+    keys = ", ".join(f"i{a}" for a in axes)
+    labels = ", ".join(f"{rs.centre('i' + a, ax[a])} AS {a}" for a in axes)
+    names = ", ".join(f"{spec.prefix}_{s}" for s in PMT_IDS)
+    return f"""WITH {rs.samples_cte(spec.campaign, spec.grid, axes, required)},
+cells AS (SELECT sensor_id, {keys}, {stat} AS v FROM samples GROUP BY sensor_id, {keys}),
+wide AS (SELECT {labels}, {rs.pivot_columns('v', PMT_IDS, spec.prefix)} FROM cells
+         WHERE v IS NOT NULL AND NOT isnan(v) GROUP BY {keys})
+SELECT {', '.join(axes)}, {names}, {rs.total_column(PMT_IDS, spec.prefix)} FROM wide"""
+
+
+_MEAN = "avg(q)"
+_ERR = "CASE WHEN avg(q) <> 0 THEN 100.0 * stddev_samp(q) / avg(q) END"
+
+LIGHT_TABLE_S1_SQL = _wide_sql(S1_SPEC, ("x", "y", "z"), _MEAN)
+ERROR_TABLE_S1_SQL = _wide_sql(S1_SPEC, ("x", "y", "z"), _ERR)
+LIGHT_TABLE_S2_SQL = _wide_sql(S2_SPEC, ("x", "y"), _MEAN)
+LIGHT_TABLE_S2_GATED_SQL = _wide_sql(S2_SPEC, ("x", "y"), _MEAN, ("x", "y", "z"))
+ERROR_TABLE_S2_SQL = _wide_sql(S2_SPEC, ("x", "y"), _ERR)
+
+NORMALISED_PMT_SAMPLES_SQL = f"""WITH {rs.samples_cte(S1_SPEC.campaign, _S1, ("x", "y", "z"))}
+SELECT file_id, event_id, sensor_id, q, {rs.centre('ix', _S1.x)} AS x, {rs.centre('iy', _S1.y)} AS y,
+       {rs.centre('iz', _S1.z)} AS z FROM samples"""
+
+VOXEL_DISTINCT_CHARGES_SQL = f"""WITH {rs.samples_cte(S1_SPEC.campaign, _S1, ("x", "y", "z"))}
+SELECT sensor_id, {rs.centre('ix', _S1.x)} AS x, {rs.centre('iy', _S1.y)} AS y, {rs.centre('iz', _S1.z)} AS z,
+       count(DISTINCT q) AS n_distinct, count(q) AS n_samples FROM samples GROUP BY sensor_id, ix, iy, iz"""
+
+_S1_PARTS = f"""parts AS (SELECT p.* FROM particles p JOIN run_files r USING (file_id) WHERE r.campaign = '{S1_SPEC.campaign}'),
+binned AS (SELECT file_id, event_id, particle_id, {rs.right_closed('initial_x', _S1.x)} AS ix,
+           {rs.right_closed('initial_y', _S1.y)} AS iy, {rs.right_closed('initial_z', _S1.z)} AS iz FROM parts)"""
+
+VOXELISE_VERTICES_SQL = f"""WITH {_S1_PARTS}
+SELECT file_id, event_id, particle_id, {rs.centre('ix', _S1.x)} AS x, {rs.centre('iy', _S1.y)} AS y,
+       {rs.centre('iz', _S1.z)} AS z FROM binned"""
+
+_S1_OCCUPIED = f"""{_S1_PARTS.replace('SELECT p.* FROM', 'SELECT DISTINCT p.file_id, p.event_id, p.particle_id, p.initial_x, p.initial_y, p.initial_z FROM')},
+inside AS (SELECT * FROM binned WHERE ix IS NOT NULL AND iy IS NOT NULL AND iz IS NOT NULL)"""
+
+VOXEL_EVENT_COUNTS_SQL = f"""WITH {_S1_OCCUPIED}
+SELECT {rs.centre('ix', _S1.x)} AS x, {rs.centre('iy', _S1.y)} AS y, {rs.centre('iz', _S1.z)} AS z,
+       count(DISTINCT (file_id, event_id)) AS events, count(*) AS particle_rows FROM inside GROUP BY ix, iy, iz"""
+
+VOXEL_GRID_SQL = f"""WITH {_S1_OCCUPIED},
+occ AS (SELECT ix, iy, iz, count(DISTINCT (file_id, event_id)) AS events FROM inside GROUP BY ix, iy, iz),
+cells AS (SELECT a.range AS ix, b.range AS iy, c.range AS iz FROM range({_S1.x.n}) a, range({_S1.y.n}) b, range({_S1.z.n}) c)
+SELECT c.ix, c.iy, c.iz,
+       {rs.num(_S1.x.lo)} + CAST(c.ix AS DOUBLE) * {rs.num(_S1.x.width)} AS x_lo,
+       {rs.num(_S1.x.lo)} + CAST(c.ix AS DOUBLE) * {rs.num(_S1.x.width)} + {rs.num(_S1.x.width)} AS x_hi,
+       {rs.centre('c.ix', _S1.x)} AS x,
+       {rs.num(_S1.y.lo)} + CAST(c.iy AS DOUBLE) * {rs.num(_S1.y.width)} AS y_lo,
+       {rs.num(_S1.y.lo)} + CAST(c.iy AS DOUBLE) * {rs.num(_S1.y.width)} + {rs.num(_S1.y.width)} AS y_hi,
+       {rs.centre('c.iy', _S1.y)} AS y,
+       {rs.num(_S1.z.lo)} + CAST(c.iz AS DOUBLE) * {rs.num(_S1.z.width)} AS z_lo,
+       {rs.num(_S1.z.lo)} + CAST(c.iz AS DOUBLE) * {rs.num(_S1.z.width)} + {rs.num(_S1.z.width)} AS z_hi,
+       {rs.centre('c.iz', _S1.z)} AS z,
+       coalesce(o.events, 0) AS events
+FROM cells c LEFT JOIN occ o USING (ix, iy, iz)"""
