@@ -23,6 +23,7 @@ from lightmaps.operators.moments import (
     partial_moments,
 )
 from lightmaps.operators.tables import wide_table
+from lightmaps.plans import reference_sql as rs
 from lightmaps.plans.light import campaign_samples
 from lightmaps.presets import S2_SPEC, SIMULATOR_VERSION, LightTableSpec
 from lightmaps.session import new_work_dir
@@ -182,3 +183,25 @@ def incremental_moments_upsert(spark: SparkSession, root: str, batches: int = 3)
     version = upsert_moments(spark, state_dir, version, last)
     cells = spark.read.parquet(os.path.join(state_dir, f"v{version}", "cells"))
     return _labelled(cells, S2_SPEC)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+_G = S2_SPEC.grid
+_CENTRES = (f"{rs.centre('ix', _G.x)} AS x, {rs.centre('iy', _G.y)} AS y, {rs.centre('iz', _G.z)} AS z")
+
+PARTIAL_MOMENTS_PER_FILE_SQL = f"""WITH {rs.samples_cte(S2_SPEC.campaign, _G, AXES)}
+SELECT file_id, sensor_id, {_CENTRES}, count(q) AS N, sum(q) AS sum, sum(q * q) AS sum2
+FROM samples GROUP BY file_id, sensor_id, ix, iy, iz"""
+
+# Campaign-wide moments; the streaming and incremental jobs must end in the same state.
+MERGE_MOMENTS_SQL = f"""WITH {rs.samples_cte(S2_SPEC.campaign, _G, AXES)}
+SELECT sensor_id, {_CENTRES}, count(q) AS N, sum(q) AS sum, sum(q * q) AS sum2
+FROM samples GROUP BY sensor_id, ix, iy, iz"""
+
+NONZERO_CELLS_S2_SQL = f"""WITH {rs.samples_cte(S2_SPEC.campaign, _G, AXES)},
+pooled AS (SELECT sensor_id, ix, iy, count(q) AS N, sum(q) AS s, sum(q * q) AS s2 FROM samples
+           GROUP BY sensor_id, ix, iy)
+SELECT sensor_id, {rs.centre('ix', _G.x)} AS x, {rs.centre('iy', _G.y)} AS y, N, s / N AS mean,
+       100.0 * sqrt(greatest(s2 / N - (s / N) * (s / N), 0.0)) / (s / N) AS err
+FROM pooled WHERE s > 0"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same, duckdb_result
-from lightmaps.plans import light
+from lightmaps.plans import light, moments, psf
 
 CASES = [
     ("light_table_s1", light.light_table_s1, light.LIGHT_TABLE_S1_SQL),
@@ -24,3 +24,25 @@ CASES = [
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, medium, name, job, sql):
     assert_same(job(spark, medium), duckdb_result(medium, sql))
+
+
+MORE = [
+    ("partial_moments_per_file", moments.partial_moments_per_file, moments.PARTIAL_MOMENTS_PER_FILE_SQL),
+    ("merge_moments", moments.merge_moments_job, moments.MERGE_MOMENTS_SQL),
+    ("incremental_moments_upsert", moments.incremental_moments_upsert, moments.MERGE_MOMENTS_SQL),
+    ("nonzero_cells_s2", moments.nonzero_cells_s2, moments.NONZERO_CELLS_S2_SQL),
+    ("psf_accumulators", psf.psf_accumulators, psf.PSF_ACCUMULATORS_SQL),
+    ("check_psf_complete", psf.check_psf_complete, psf.CHECK_PSF_COMPLETE_SQL),
+    ("psf_slice_event_counts", psf.psf_slice_event_counts, psf.PSF_SLICE_EVENT_COUNTS_SQL),
+    ("event_sipm_distances", psf.event_sipm_distances, psf.EVENT_SIPM_DISTANCES_SQL),
+    ("zero_filled_sipm_charges", psf.zero_filled_sipm_charges, psf.ZERO_FILLED_SIPM_CHARGES_SQL),
+    ("box_cut_events", psf.box_cut_events, psf.BOX_CUT_EVENTS_SQL),
+    ("psf_first_files", psf.psf_first_files, psf.PSF_FIRST_FILES_SQL),
+    ("emission_centroid", psf.emission_centroid, psf.EMISSION_CENTROID_SQL),
+    ("psf_config", psf.psf_config, psf.PSF_CONFIG_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", MORE, ids=[c[0] for c in MORE])
+def test_more_match_reference_sql(spark, medium, name, job, sql):
+    assert_same(job(spark, medium), duckdb_result(medium, sql))
