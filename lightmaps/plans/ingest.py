@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lightmaps.operators.events import run_params
+from lightmaps.plans import reference_sql as rs
 from lightmaps.schemas import RUN_TABLES
 from lightmaps.session import new_work_dir
 from lightmaps.sources import tables as src
@@ -112,3 +113,46 @@ def ingest_campaign(spark: SparkSession, root: str) -> DataFrame:
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+SCAN_CAMPAIGN_SQL = """SELECT s.file_id, r.file_name, s.event_id, s.sensor_id, s.time_bin, s.charge
+FROM sns_response s JOIN run_files r USING (file_id) WHERE r.campaign = 'TPC_S1_LT'"""
+
+SCAN_MANIFEST_SQL = """SELECT p.file_id, p.event_id, p.particle_id, p.initial_x, p.initial_y, p.initial_z
+FROM particles p WHERE p.file_id IN (
+  SELECT file_id FROM run_files WHERE file_name IN (SELECT file_name FROM run_files WHERE job_index % 2 = 0))"""
+
+SENSOR_CATALOG_SQL = """SELECT sensor_id, 'pmt' AS kind, x, y, active FROM pmts
+UNION ALL SELECT sensor_id, 'sipm' AS kind, x, y, active FROM sipms"""
+
+COMPACT_RUNS_SQL = """SELECT * FROM (VALUES
+  ('particles', (SELECT count(*) FROM particles), (SELECT count(*) FROM particles)),
+  ('sns_response', (SELECT count(*) FROM sns_response), (SELECT count(*) FROM sns_response)),
+  ('configuration', (SELECT count(*) FROM configuration), (SELECT count(*) FROM configuration)),
+  ('hits', (SELECT count(*) FROM hits), (SELECT count(*) FROM hits)),
+  ('sns_positions', (SELECT count(*) FROM sns_positions), (SELECT count(*) FROM sns_positions))
+) AS t(table_name, rows_in, rows_out)"""
+
+INGEST_CAMPAIGN_SQL = f"""WITH cat AS (SELECT sensor_id FROM pmts UNION SELECT sensor_id FROM sipms),
+r AS (SELECT file_id, event_id, sensor_id, time_bin, charge, count(*) AS n FROM sns_response GROUP BY ALL),
+r_reason AS (
+  SELECT CASE WHEN charge IS NULL THEN 'null_charge'
+              WHEN sensor_id NOT IN (SELECT sensor_id FROM cat) THEN 'unknown_sensor'
+              WHEN file_id NOT IN (SELECT file_id FROM run_files) THEN 'unknown_file'
+              ELSE 'accepted' END AS reason, 1 AS k FROM r
+  UNION ALL SELECT 'repeated_row', n - 1 FROM r WHERE n > 1),
+p AS (SELECT *, count(*) AS n FROM particles GROUP BY ALL),
+p_reason AS (
+  SELECT CASE WHEN initial_x IS NULL OR initial_y IS NULL OR initial_z IS NULL THEN 'null_vertex'
+              ELSE 'accepted' END AS reason, 1 AS k FROM p
+  UNION ALL SELECT 'repeated_row', n - 1 FROM p WHERE n > 1),
+c AS (SELECT file_id, param_key, param_value, count(*) AS n FROM configuration GROUP BY ALL),
+c_reason AS (SELECT 'accepted' AS reason, 1 AS k FROM c UNION ALL SELECT 'repeated_row', n - 1 FROM c WHERE n > 1),
+f_reason AS (SELECT CASE WHEN p.nphotons IS NULL THEN 'missing_nphotons' ELSE 'accepted' END AS reason, 1 AS k
+             FROM run_files f LEFT JOIN ({rs.RUN_PARAMS}) p USING (file_id))
+SELECT 'sns_response' AS table_name, reason, CAST(sum(k) AS BIGINT) AS rows FROM r_reason GROUP BY reason
+UNION ALL SELECT 'particles', reason, CAST(sum(k) AS BIGINT) FROM p_reason GROUP BY reason
+UNION ALL SELECT 'configuration', reason, CAST(sum(k) AS BIGINT) FROM c_reason GROUP BY reason
+UNION ALL SELECT 'run_files', reason, CAST(sum(k) AS BIGINT) FROM f_reason GROUP BY reason"""

@@ -128,3 +128,59 @@ def slim_events(spark: SparkSession, root: str) -> DataFrame:
     dst = new_work_dir(spark, "slim")
     write_bundle(dst, {"PMT_Response": slim, "Config": run_params(read_table(spark, root, "configuration"))})
     return read_bundle(spark, dst, "PMT_Response")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+_CATALOG = """cat AS (SELECT sensor_id, 'pmt' AS kind, x, y, active FROM pmts
+                UNION ALL SELECT sensor_id, 'sipm' AS kind, x, y, active FROM sipms)"""
+_CHARGES = """ch AS (SELECT file_id, event_id, sensor_id, CAST(sum(charge) AS BIGINT) AS charge,
+                     count(time_bin) AS n_bins
+              FROM (SELECT DISTINCT * FROM sns_response) GROUP BY file_id, event_id, sensor_id)"""
+
+EVENT_SENSOR_CHARGE_SQL = f"""WITH {_CHARGES} SELECT * FROM ch"""
+
+DUPLICATE_RESPONSE_ROWS_SQL = """WITH g AS (SELECT file_id, event_id, sensor_id, time_bin, charge, count(*) AS n
+                                          FROM sns_response GROUP BY ALL)
+SELECT file_id, CAST(sum(n) AS BIGINT) AS rows, CAST(sum(n) - count(*) AS BIGINT) AS repeated FROM g
+GROUP BY file_id HAVING sum(n) - count(*) > 0"""
+
+FOREIGN_SENSOR_ROWS_SQL = f"""WITH {_CATALOG}
+SELECT file_id, sensor_id, count(*) AS rows, CAST(sum(charge) AS BIGINT) AS charge FROM sns_response
+WHERE sensor_id NOT IN (SELECT sensor_id FROM cat) GROUP BY file_id, sensor_id"""
+
+SENSOR_OCCUPANCY_SQL = f"""WITH {_CATALOG}, {_CHARGES},
+resp AS (SELECT r.campaign, s.file_id, s.event_id FROM sns_response s JOIN run_files r USING (file_id)),
+ev AS (SELECT campaign, count(DISTINCT (file_id, event_id)) AS events FROM resp GROUP BY campaign),
+hits AS (SELECT r.campaign, ch.sensor_id, count(*) AS hit_events FROM ch JOIN run_files r USING (file_id)
+         WHERE ch.charge > 0 GROUP BY r.campaign, ch.sensor_id)
+SELECT ev.campaign, cat.sensor_id, cat.active, ev.events, coalesce(h.hit_events, 0) AS hit_events,
+       coalesce(h.hit_events, 0) / ev.events AS occupancy
+FROM ev CROSS JOIN cat LEFT JOIN hits h ON h.campaign = ev.campaign AND h.sensor_id = cat.sensor_id"""
+
+DEAD_CHANNEL_CHECK_SQL = f"""WITH {_CATALOG},
+lit AS (SELECT DISTINCT sensor_id FROM sns_response WHERE charge > 0)
+SELECT sensor_id, kind, CASE WHEN active = 1 AND lit.sensor_id IS NULL THEN 'silent'
+                             WHEN active = 0 AND lit.sensor_id IS NOT NULL THEN 'inactive_lit' END AS issue
+FROM cat LEFT JOIN lit USING (sensor_id)
+WHERE (active = 1 AND lit.sensor_id IS NULL) OR (active = 0 AND lit.sensor_id IS NOT NULL)"""
+
+EVENT_TOTAL_CHARGE_SQL = f"""WITH {_CATALOG}, {_CHARGES},
+per AS (SELECT ch.file_id, ch.event_id,
+               CAST(coalesce(sum(ch.charge) FILTER (WHERE cat.kind = 'pmt'), 0) AS BIGINT) AS pmt_charge,
+               CAST(coalesce(sum(ch.charge) FILTER (WHERE cat.kind = 'sipm'), 0) AS BIGINT) AS sipm_charge
+        FROM ch LEFT JOIN cat USING (sensor_id) GROUP BY ch.file_id, ch.event_id),
+prim AS (SELECT DISTINCT file_id, event_id, initial_x, initial_y, initial_z FROM particles WHERE particle_id = 1)
+SELECT per.file_id, per.event_id, pmt_charge, sipm_charge, initial_x AS x, initial_y AS y, initial_z AS z
+FROM per LEFT JOIN prim USING (file_id, event_id)"""
+
+ORPHAN_EVENTS_SQL = """WITH r AS (SELECT file_id, event_id, count(*) AS n FROM sns_response GROUP BY ALL),
+p AS (SELECT file_id, event_id, count(*) AS n FROM particles GROUP BY ALL)
+SELECT r.file_id, r.event_id, 'no_vertex' AS side, r.n AS rows FROM r ANTI JOIN p USING (file_id, event_id)
+UNION ALL
+SELECT p.file_id, p.event_id, 'silent' AS side, p.n AS rows FROM p ANTI JOIN r USING (file_id, event_id)"""
+
+SLIM_EVENTS_SQL = f"""WITH {_CHARGES},
+v AS (SELECT DISTINCT file_id, event_id, particle_id, initial_x, initial_y, initial_z FROM particles)
+SELECT ch.file_id, ch.sensor_id, ch.event_id, ch.charge, v.initial_x, v.initial_y, v.initial_z
+FROM ch JOIN v USING (file_id, event_id) WHERE ch.sensor_id IN (SELECT sensor_id FROM pmts)"""

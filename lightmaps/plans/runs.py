@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lightmaps.functions import names
 from lightmaps.operators.events import EVENT, run_params
+from lightmaps.plans import reference_sql as rs
 from lightmaps.session import new_work_dir
 from lightmaps.sources.bundles import read_bundle, write_bundle
 from lightmaps.sources.tables import Campaign, bounded_broadcast, read_table
@@ -114,9 +115,9 @@ def late_files(spark: SparkSession, root: str, block: int = ID_BLOCK) -> DataFra
     rows = rf.withColumn("in_blk", F.min("written_at").over(within)).join(
         blocks, ["campaign", "blk"], "left")
     first_later = F.least("in_blk", "after_blk")
-    lag = F.col("written_at").cast("double") - first_later.cast("double")
+    lag_us = F.unix_micros("written_at") - F.unix_micros(first_later)
     return rows.where(first_later < F.col("written_at")).select(
-        "file_id", "campaign", F.floor(lag).cast("long").alias("lag_seconds"))
+        "file_id", "campaign", F.floor(lag_us / F.lit(1_000_000)).cast("long").alias("lag_seconds"))
 
 
 def campaign_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -170,3 +171,74 @@ def copy_provenance(spark: SparkSession, root: str, campaign: str = "TPC_PSF") -
     dst = new_work_dir(spark, "provenance")
     write_bundle(dst, {"Configuration": rows.select("param_key", "param_value")})
     return read_bundle(spark, dst, "Configuration")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+SLIM_RUN_PARAMS_SQL = rs.RUN_PARAMS
+
+_FILE_PARAMS = f"""fp AS (SELECT r.file_id, r.campaign, p.nphotons, p.num_events FROM run_files r
+                  LEFT JOIN ({rs.RUN_PARAMS}) p USING (file_id))"""
+_FILE_EVENTS = """fe AS (SELECT file_id, min(event_id) AS min_event, max(event_id) AS max_event,
+                         count(DISTINCT event_id) AS n_events FROM particles GROUP BY file_id)"""
+
+RUN_PARAMS_CHECK_SQL = f"""WITH {_FILE_PARAMS}
+SELECT file_id, nphotons IS NULL AS missing_nphotons, num_events IS NULL AS missing_num_events FROM fp
+WHERE nphotons IS NULL OR num_events IS NULL"""
+
+CHECK_UNIFORM_PHOTONS_SQL = f"""WITH {_FILE_PARAMS}
+SELECT campaign, min(nphotons) AS min_nphotons, max(nphotons) AS max_nphotons,
+       count(DISTINCT nphotons) AS n_distinct, count(*) FILTER (WHERE nphotons IS NULL) AS n_missing,
+       count(DISTINCT nphotons) = 1 AS uniform FROM fp GROUP BY campaign"""
+
+AUDIT_EVENT_IDS_SQL = f"""WITH {_FILE_PARAMS}, {_FILE_EVENTS}
+SELECT fp.file_id, fe.min_event, fe.max_event, coalesce(fe.n_events, 0) AS n_events, fp.num_events,
+       CASE WHEN fp.num_events IS NOT NULL THEN coalesce(fe.n_events, 0) = fp.num_events END AS matches
+FROM fp LEFT JOIN fe USING (file_id)"""
+
+TRUNCATED_FILES_SQL = f"""WITH {_FILE_PARAMS}, {_FILE_EVENTS}
+SELECT fp.file_id, fp.campaign, fp.num_events AS stated, coalesce(fe.n_events, 0) AS held
+FROM fp LEFT JOIN fe USING (file_id)
+WHERE fp.num_events IS NOT NULL AND coalesce(fe.n_events, 0) < fp.num_events"""
+
+SHARED_EVENT_IDS_SQL = """WITH pe AS (SELECT DISTINCT r.campaign, p.event_id, p.file_id FROM particles p
+                                JOIN run_files r USING (file_id))
+SELECT campaign, event_id, count(*) AS n_files, min(file_id) AS first_file, max(file_id) AS last_file
+FROM pe GROUP BY campaign, event_id HAVING count(*) >= 2"""
+
+RESUBMITTED_JOBS_SQL = """WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY campaign, job_index ORDER BY written_at DESC, file_id DESC) AS rk,
+         count(*) OVER (PARTITION BY campaign, job_index) AS n_files,
+         min(first_event) OVER (PARTITION BY campaign, job_index) AS fe
+  FROM run_files)
+SELECT campaign, job_index, n_files, fe AS first_event, file_id AS latest_file, n_files - 1 AS superseded
+FROM ranked WHERE rk = 1 AND n_files >= 2"""
+
+LATE_FILES_SQL = """WITH later AS (
+  SELECT f.file_id, f.campaign, f.written_at, min(g.written_at) AS first_later
+  FROM run_files f JOIN run_files g ON g.campaign = f.campaign AND g.file_id > f.file_id
+  GROUP BY f.file_id, f.campaign, f.written_at)
+SELECT file_id, campaign, CAST(floor((epoch_us(written_at) - epoch_us(first_later)) / 1000000) AS BIGINT) AS lag_seconds
+FROM later WHERE first_later < written_at"""
+
+CAMPAIGN_SUMMARY_SQL = f"""WITH {_FILE_PARAMS}, {_FILE_EVENTS},
+rr AS (SELECT file_id, count(*) AS n FROM sns_response GROUP BY file_id)
+SELECT fp.campaign, count(*) AS files, CAST(coalesce(sum(fe.n_events), 0) AS BIGINT) AS events,
+       CAST(coalesce(sum(rr.n), 0) AS BIGINT) AS response_rows,
+       CAST(coalesce(sum(fp.nphotons * coalesce(fe.n_events, 0)), 0) AS BIGINT) AS photons
+FROM fp LEFT JOIN fe USING (file_id) LEFT JOIN rr USING (file_id) GROUP BY fp.campaign"""
+
+FILE_NUMBER_FROM_NAME_SQL = """SELECT file_id, file_name,
+  CASE WHEN regexp_full_match(split_part(regexp_extract(file_name, '[^/]*$'), '_', 2), '[0-9]+')
+       THEN TRY_CAST(split_part(regexp_extract(file_name, '[^/]*$'), '_', 2) AS BIGINT) END AS number
+FROM run_files"""
+
+POSITION_FROM_NAME_SQL = """WITH n AS (
+  SELECT file_id, regexp_extract_all(regexp_extract(file_name, '[^/]*$'), '-?[0-9]+[.]?[0-9]*') AS found
+  FROM run_files WHERE campaign = 'TPC_POINT'),
+k AS (SELECT file_id, list_slice(found, 1, greatest(len(found) - 1, 0)) AS nums FROM n)
+SELECT file_id, TRY_CAST(nums[1] AS DOUBLE) AS x, TRY_CAST(nums[2] AS DOUBLE) AS y, TRY_CAST(nums[3] AS DOUBLE) AS z
+FROM k"""
+
+COPY_PROVENANCE_SQL = """SELECT param_key, param_value FROM configuration
+WHERE file_id = (SELECT min(file_id) FROM run_files WHERE campaign = 'TPC_PSF')"""

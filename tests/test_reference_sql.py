@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same, duckdb_result
-from lightmaps.plans import light, moments, psf
+from lightmaps.plans import ingest, light, moments, products, psf, responses, runs
 
 CASES = [
     ("light_table_s1", light.light_table_s1, light.LIGHT_TABLE_S1_SQL),
@@ -46,3 +46,42 @@ MORE = [
 @pytest.mark.parametrize("name,job,sql", MORE, ids=[c[0] for c in MORE])
 def test_more_match_reference_sql(spark, medium, name, job, sql):
     assert_same(job(spark, medium), duckdb_result(medium, sql))
+
+
+AUDITS = [
+    ("slim_run_params", runs.slim_run_params, runs.SLIM_RUN_PARAMS_SQL),
+    ("run_params_check", runs.run_params_check, runs.RUN_PARAMS_CHECK_SQL),
+    ("check_uniform_photons", runs.check_uniform_photons, runs.CHECK_UNIFORM_PHOTONS_SQL),
+    ("audit_event_ids", runs.audit_event_ids, runs.AUDIT_EVENT_IDS_SQL),
+    ("truncated_files", runs.truncated_files, runs.TRUNCATED_FILES_SQL),
+    ("shared_event_ids", runs.shared_event_ids, runs.SHARED_EVENT_IDS_SQL),
+    ("resubmitted_jobs", runs.resubmitted_jobs, runs.RESUBMITTED_JOBS_SQL),
+    ("late_files", runs.late_files, runs.LATE_FILES_SQL),
+    ("campaign_summary", runs.campaign_summary, runs.CAMPAIGN_SUMMARY_SQL),
+    ("file_number_from_name", runs.file_number_from_name, runs.FILE_NUMBER_FROM_NAME_SQL),
+    ("position_from_name", runs.position_from_name, runs.POSITION_FROM_NAME_SQL),
+    ("copy_provenance", runs.copy_provenance, runs.COPY_PROVENANCE_SQL),
+    ("event_sensor_charge", responses.event_sensor_charge, responses.EVENT_SENSOR_CHARGE_SQL),
+    ("duplicate_response_rows", responses.duplicate_response_rows, responses.DUPLICATE_RESPONSE_ROWS_SQL),
+    ("foreign_sensor_rows", responses.foreign_sensor_rows, responses.FOREIGN_SENSOR_ROWS_SQL),
+    ("sensor_occupancy", responses.sensor_occupancy, responses.SENSOR_OCCUPANCY_SQL),
+    ("dead_channel_check", responses.dead_channel_check, responses.DEAD_CHANNEL_CHECK_SQL),
+    ("event_total_charge", responses.event_total_charge, responses.EVENT_TOTAL_CHARGE_SQL),
+    ("orphan_events", responses.orphan_events, responses.ORPHAN_EVENTS_SQL),
+    ("slim_events", responses.slim_events, responses.SLIM_EVENTS_SQL),
+    ("scan_campaign", ingest.scan_campaign, ingest.SCAN_CAMPAIGN_SQL),
+    ("scan_manifest", ingest.scan_manifest, ingest.SCAN_MANIFEST_SQL),
+    ("sensor_catalog", ingest.sensor_catalog, ingest.SENSOR_CATALOG_SQL),
+    ("compact_runs", ingest.compact_runs, ingest.COMPACT_RUNS_SQL),
+    ("ingest_campaign", ingest.ingest_campaign, ingest.INGEST_CAMPAIGN_SQL),
+    ("light_table_config", products.light_table_config, products.LIGHT_TABLE_CONFIG_SQL),
+    ("read_bundle_metadata", products.read_bundle_metadata, products.READ_BUNDLE_METADATA_SQL),
+    ("sensor_map", products.sensor_map, products.SENSOR_MAP_SQL),
+    ("edges_from_centres", products.edges_from_centres, products.EDGES_FROM_CENTRES_SQL),
+    ("response_hist2d", products.response_hist2d, products.RESPONSE_HIST2D_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", AUDITS, ids=[c[0] for c in AUDITS])
+def test_audits_match_reference_sql(spark, medium, name, job, sql):
+    assert_same(job(spark, medium), duckdb_result(medium, sql))
