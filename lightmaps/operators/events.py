@@ -56,18 +56,40 @@ def photon_counts(configuration: DataFrame) -> DataFrame:
     return run_params(configuration).where(F.col("nphotons").isNotNull()).select("file_id", "nphotons")
 
 
-def filter_sensors(response: DataFrame, ids: list[int]) -> DataFrame:
-    """Keep one sensor family; the id list is pushed into the Parquet scan."""
-    return response.where(F.col("sensor_id").isin(ids))
+# Above this many ids, membership is a semi join rather than an IN list: long
+# IN lists make Catalyst's constraint propagation through joins slow.
+IN_LIST_MAX = 256
+
+
+def filter_sensors(response: DataFrame, ids: list[int], catalog: DataFrame | None = None,
+                   keep: bool = True) -> DataFrame:
+    """Keep (or, with ``keep=False``, drop) the rows of one sensor family.
+
+    A short id list is pushed into the Parquet scan as ``IN``.  A long one
+    pushes only its id range into the scan and tests membership with a semi
+    (or anti) join against the broadcast catalogue, whose size is fixed by the
+    detector hardware.
+    """
+    if len(ids) <= IN_LIST_MAX or catalog is None:
+        member = F.col("sensor_id").isin(ids)
+        return response.where(member if keep else ~member)
+    ids_df = F.broadcast(catalog.select("sensor_id").distinct())
+    if keep:
+        ranged = response.where(F.col("sensor_id").between(min(ids), max(ids)))
+        return ranged.join(ids_df, "sensor_id", "left_semi")
+    return response.join(ids_df, "sensor_id", "left_anti")
 
 
 def integrate_time(response: DataFrame) -> DataFrame:
     """Charge per event and sensor summed over time bins, copies counted once.
 
+    Copies are exact, so a keys-only ``distinct`` removes them; it aggregates
+    map-side first, so even a huge group of copies shrinks before the shuffle.
+
     Returns ``file_id, event_id, sensor_id, charge, n_bins``; ``charge`` is null
     when every charge of the group is null.
     """
-    unique = unique_rows(response.select(*RESPONSE_KEY, "charge"), RESPONSE_KEY)
+    unique = response.select(*RESPONSE_KEY, "charge").distinct()
     return unique.groupBy("file_id", "event_id", "sensor_id").agg(
         F.sum("charge").alias("charge"), F.count("time_bin").alias("n_bins"))
 

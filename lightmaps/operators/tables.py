@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lightmaps.operators.events import centres
+from lightmaps.functions.binning import bin_centre
 from lightmaps.presets import Grid
 
 
@@ -47,23 +47,33 @@ def pivot_sensors(cells: DataFrame, value: str, sensor_ids: list[int], prefix: s
     return present.groupBy(*keys).agg(*cols)
 
 
-def add_total(wide: DataFrame, prefix: str, sensor_ids: list[int]) -> DataFrame:
+def total_column(prefix: str, sensor_ids: list[int]):
     """``{prefix}_total``: row sum of the sensor columns in id order, missing values skipped."""
-    terms: list[Column] = [F.coalesce(F.col(sensor_column(prefix, s)), F.lit(0.0)) for s in sorted(sensor_ids)]
-    total = terms[0]
+    terms = [F.coalesce(F.col(sensor_column(prefix, s)), F.lit(0.0)) for s in sorted(sensor_ids)]
+    total = terms[0] if terms else F.lit(0.0)
     for t in terms[1:]:
         total = total + t
-    return wide.withColumn(f"{prefix}_total", total)
+    return total.alias(f"{prefix}_total")
+
+
+def add_total(wide: DataFrame, prefix: str, sensor_ids: list[int]) -> DataFrame:
+    """Append ``{prefix}_total`` to a wide table."""
+    return wide.select("*", total_column(prefix, sensor_ids))
 
 
 def wide_table(cells: DataFrame, value: str, grid: Grid, axes: tuple[str, ...],
                sensor_ids: list[int], prefix: str) -> DataFrame:
-    """Pivot ``value`` of a cell table and label the rows with bin centres: ``x, y[, z], sensors..., total``."""
+    """Pivot ``value`` of a cell table and label the rows with bin centres: ``x, y[, z], sensors..., total``.
+
+    One aggregate and one projection: the plan stays two operators deep
+    however many sensors there are.
+    """
     keys = [f"i{a}" for a in axes]
     wide = pivot_sensors(cells, value, sensor_ids, prefix, keys)
-    wide = centres(wide, grid, axes)
-    sensor_cols = [sensor_column(prefix, s) for s in sorted(sensor_ids)]
-    return add_total(wide.select(*axes, *sensor_cols), prefix, sensor_ids)
+    ax = grid.axes()
+    labels = [bin_centre(f"i{a}", ax[a]).alias(a) for a in axes]
+    sensor_cols = [F.col(sensor_column(prefix, s)) for s in sorted(sensor_ids)]
+    return wide.select(*labels, *sensor_cols, total_column(prefix, sensor_ids))
 
 
 def observed_sensors(cells: DataFrame, value: str) -> list[int]:

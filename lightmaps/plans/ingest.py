@@ -13,7 +13,7 @@ from lightmaps.schemas import RUN_TABLES
 from lightmaps.session import new_work_dir
 from lightmaps.sources import tables as src
 from lightmaps.sources.bundles import compact_runs as write_compact_copy
-from lightmaps.sources.tables import bounded_broadcast, read_table, sensor_ids
+from lightmaps.sources.tables import bounded_broadcast, read_table
 
 
 def scan_campaign(spark: SparkSession, root: str, campaign: str = "TPC_S1_LT") -> DataFrame:
@@ -72,16 +72,19 @@ def validate_campaign(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     manifest row.  Particles: a repeat, a null coordinate.  Settings: a
     repeat.  Run files lacking a readable photon count are flagged once each.
     """
-    known = sensor_ids(src.sensor_catalog(spark, root))
+    sensors = bounded_broadcast(src.sensor_catalog(spark, root).select("sensor_id").distinct()
+                                .withColumn("_known_sensor", F.lit(True)))
     files = bounded_broadcast(read_table(spark, root, "run_files").select("file_id").distinct()
                               .withColumn("_known_file", F.lit(True)))
 
-    resp = _with_copies(read_table(spark, root, "sns_response")).join(files, "file_id", "left")
+    resp = (_with_copies(read_table(spark, root, "sns_response"))
+            .join(files, "file_id", "left").join(sensors, "sensor_id", "left"))
     resp_reason = (F.when(F.col("charge").isNull(), F.lit("null_charge"))
-                   .when(~F.col("sensor_id").isin(known), F.lit("unknown_sensor"))
+                   .when(F.col("_known_sensor").isNull(), F.lit("unknown_sensor"))
                    .when(F.col("_known_file").isNull(), F.lit("unknown_file"))
                    .otherwise(F.lit("accepted")))
-    responses = _classify(resp, resp_reason).drop("_known_file")
+    resp_cols = read_table(spark, root, "sns_response").columns
+    responses = _classify(resp, resp_reason).select(*resp_cols, "reason")
 
     parts = _with_copies(read_table(spark, root, "particles"))
     null_vertex = F.col("initial_x").isNull() | F.col("initial_y").isNull() | F.col("initial_z").isNull()

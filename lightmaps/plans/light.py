@@ -24,7 +24,7 @@ from lightmaps.operators.events import (
 from lightmaps.operators.tables import cell_stats, observed_sensors, voxel_distinct, wide_table
 from lightmaps.plans import reference_sql as rs
 from lightmaps.presets import S1_SPEC, S2_SPEC, LightTableSpec
-from lightmaps.sources.tables import Campaign, bounded_broadcast, sensor_ids
+from lightmaps.sources.tables import Campaign, sensor_ids
 
 
 def campaign_samples(spark: SparkSession, root: str, spec: LightTableSpec, axes: tuple[str, ...],
@@ -36,7 +36,7 @@ def campaign_samples(spark: SparkSession, root: str, spec: LightTableSpec, axes:
     """
     camp = Campaign(spark, root, spec.campaign, files)
     ids = sensor_ids(camp.catalog("pmts"))
-    photons = bounded_broadcast(photon_counts(camp.table("configuration")))
+    photons = camp.per_file(photon_counts(camp.table("configuration")))
     samples = pmt_samples(camp.table("sns_response"), camp.table("particles"), photons,
                           ids, spec.grid, axes, required)
     return samples, ids

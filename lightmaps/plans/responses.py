@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lightmaps.operators.events import EVENT, integrate_time, run_params, unique_rows
+from lightmaps.operators.events import EVENT, filter_sensors, integrate_time, run_params, unique_rows
 from lightmaps.session import new_work_dir
 from lightmaps.sources.bundles import read_bundle, write_bundle
 from lightmaps.sources.tables import bounded_broadcast, read_table, sensor_catalog, sensor_ids
@@ -36,8 +36,9 @@ def duplicate_response_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def foreign_sensor_rows(spark: SparkSession, root: str) -> DataFrame:
     """Response rows naming a sensor in neither catalogue, per file and sensor."""
-    known = sensor_ids(sensor_catalog(spark, root))
-    resp = read_table(spark, root, "sns_response").where(~F.col("sensor_id").isin(known))
+    catalog = sensor_catalog(spark, root)
+    known = sensor_ids(catalog)
+    resp = filter_sensors(read_table(spark, root, "sns_response"), known, catalog, keep=False)
     return resp.groupBy("file_id", "sensor_id").agg(F.count("*").alias("rows"), F.sum("charge").alias("charge"))
 
 

@@ -153,6 +153,21 @@ class Campaign:
             return df.where(F.lit(False))
         return df.where(F.col("file_id").between(lo, hi)).join(self._ids, "file_id", "left_semi")
 
+    def n_files(self) -> int:
+        """Number of run files in the campaign (computed once)."""
+        if self.name is None and self.only is None:
+            return self.run_files().count()
+        self._prepare()
+        return int(self._bounds[2] or 0)
+
+    def per_file(self, df: DataFrame) -> DataFrame:
+        """Broadcast a frame holding at most one row per run file of this campaign.
+
+        Its size is bounded by the campaign's file count, known without
+        another job; above the broadcast bound it is left to a shuffle join.
+        """
+        return F.broadcast(df) if self.n_files() <= BROADCAST_ROWS else df
+
     def catalog(self, name: str) -> DataFrame:
         """A sensor catalogue (``pmts`` or ``sipms``); these are not per file."""
         return read_table(self.spark, self.root, name)

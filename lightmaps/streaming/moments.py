@@ -51,7 +51,7 @@ def fold_moments_stream(spark: SparkSession, landing: str, root: str, state_dir:
     """
     camp = Campaign(spark, root, spec.campaign)
     ids = sensor_ids(camp.catalog("pmts"))
-    photons = bounded_broadcast(photon_counts(camp.table("configuration")))
+    photons = camp.per_file(photon_counts(camp.table("configuration")))
     particles = camp.table("particles")
     files = bounded_broadcast(camp.run_files().select("file_id"))
     axes = ("x", "y", "z")
@@ -83,11 +83,12 @@ def stage_psf_stream(spark: SparkSession, landing: str, table: str, root: str, s
     camp = Campaign(spark, root, "TPC_PSF")
     files = bounded_broadcast(camp.run_files().select("file_id"))
     schema = PARTICLES if table == "particles" else SNS_RESPONSE
-    sipm_ids = sensor_ids(camp.catalog("sipms")) if table == "sns_response" else []
+    sipms = bounded_broadcast(camp.catalog("sipms").select("sensor_id"))
+    sipm_ids = sensor_ids(sipms) if table == "sns_response" else []
 
     def stage(batch: DataFrame, batch_id: int) -> None:
         rows = batch.join(files, "file_id", "left_semi")
-        reduced = accepted_events(rows, spec) if table == "particles" else sipm_charges(rows, sipm_ids)
+        reduced = accepted_events(rows, spec) if table == "particles" else sipm_charges(rows, sipm_ids, sipms)
         out = os.path.join(staging, table, f"batch={batch_id}")
         reduced.write.mode("overwrite").parquet(os.path.join(out, "rows"))
         rows.select("file_id").distinct().write.mode("overwrite").parquet(os.path.join(out, "files"))
