@@ -83,10 +83,10 @@ def partial_moments_per_file(spark: SparkSession, root: str) -> DataFrame:
     return _labelled(load_moments(spark, [dst]), S2_SPEC)
 
 
-def merged_state(spark: SparkSession, root: str) -> DataFrame:
-    """Campaign-wide S2 moments by bin index, merged from saved per-file partials."""
-    dst = save_file_moments(spark, root, new_work_dir(spark, "partial-moments"))
-    return merge_moments(load_moments(spark, [dst]).drop("file_id"))
+def merged_state(spark: SparkSession, root: str, spec: LightTableSpec = S2_SPEC) -> DataFrame:
+    """Campaign-wide moments by bin index, merged from saved per-file partials."""
+    dst = save_file_moments(spark, root, new_work_dir(spark, "partial-moments"), spec)
+    return merge_moments(load_moments(spark, [dst], spec).drop("file_id"))
 
 
 def merge_moments_job(spark: SparkSession, root: str) -> DataFrame:
@@ -106,13 +106,14 @@ def nonzero_cells_s2(spark: SparkSession, root: str) -> DataFrame:
     return out.select("sensor_id", "x", "y", "N", "mean", "err")
 
 
-def light_table_s2_from_moments(spark: SparkSession, root: str, value: str = "mean") -> DataFrame:
+def light_table_s2_from_moments(spark: SparkSession, root: str, value: str = "mean",
+                                spec: LightTableSpec = S2_SPEC) -> DataFrame:
     """Dense S2 table from merged moments: every (x, y) of the grid, empty cells and errors 0."""
-    merged = merged_state(spark, root)
+    merged = merged_state(spark, root, spec)
     pooled = finalise_moments(collapse_z(merged)).select("sensor_id", "ix", "iy", "N", "mean", "err")
-    ids = sensor_ids(Campaign(spark, root, S2_SPEC.campaign).catalog("pmts"))
-    dense = densify(pooled, spark, S2_SPEC.grid, ("x", "y"), ids)
-    return wide_table(dense, value, S2_SPEC.grid, ("x", "y"), ids, S2_SPEC.prefix)
+    ids = sensor_ids(Campaign(spark, root, spec.campaign).catalog("pmts"))
+    dense = densify(pooled, spark, spec.grid, ("x", "y"), ids)
+    return wide_table(dense, value, spec.grid, ("x", "y"), ids, spec.prefix)
 
 
 def error_table_s2_from_moments(spark: SparkSession, root: str) -> DataFrame:
