@@ -48,3 +48,9 @@ def small() -> str:
 @pytest.fixture(scope="session")
 def medium() -> str:
     return data_dir("sf0.01")
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def campaign_dir(request) -> str:
+    """The medium campaign, and a small one with nulls, repeated rows and repeated keys."""
+    return data_dir(request.param)

@@ -22,8 +22,8 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, medium, name, job, sql):
-    assert_same(job(spark, medium), duckdb_result(medium, sql))
+def test_matches_reference_sql(spark, campaign_dir, name, job, sql):
+    assert_same(job(spark, campaign_dir), duckdb_result(campaign_dir, sql))
 
 
 MORE = [
@@ -44,8 +44,8 @@ MORE = [
 
 
 @pytest.mark.parametrize("name,job,sql", MORE, ids=[c[0] for c in MORE])
-def test_more_match_reference_sql(spark, medium, name, job, sql):
-    assert_same(job(spark, medium), duckdb_result(medium, sql))
+def test_more_match_reference_sql(spark, campaign_dir, name, job, sql):
+    assert_same(job(spark, campaign_dir), duckdb_result(campaign_dir, sql))
 
 
 AUDITS = [
@@ -83,5 +83,5 @@ AUDITS = [
 
 
 @pytest.mark.parametrize("name,job,sql", AUDITS, ids=[c[0] for c in AUDITS])
-def test_audits_match_reference_sql(spark, medium, name, job, sql):
-    assert_same(job(spark, medium), duckdb_result(medium, sql))
+def test_audits_match_reference_sql(spark, campaign_dir, name, job, sql):
+    assert_same(job(spark, campaign_dir), duckdb_result(campaign_dir, sql))
