@@ -13,6 +13,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lightmaps.functions.binning import bin_centre
+from lightmaps.operators.tables import pivot_sensors, sensor_column, total_column
 from lightmaps.presets import Grid
 
 CELL = ["sensor_id", "ix", "iy", "iz"]
@@ -72,3 +74,27 @@ def densify(cells: DataFrame, spark: SparkSession, grid: Grid, axes: tuple[str,
     for v in values:
         out = out.withColumn(v, F.coalesce(F.col(v), F.lit(fill)))
     return out
+
+
+def dense_wide_table(cells: DataFrame, spark: SparkSession, grid: Grid, axes: tuple[str, ...],
+                     sensor_ids: list[int], value: str, prefix: str, fill: float = 0.0) -> DataFrame:
+    """Wide table over every voxel of the grid, ``fill`` where a cell is empty or undefined.
+
+    The sparse cells are pivoted first and the voxel grid (one ``range``) is
+    left-joined to the result, so the dense side is voxels, not sensors x voxels.
+    """
+    keys = [f"i{a}" for a in axes]
+    wide = pivot_sensors(cells, value, sensor_ids, prefix, keys)
+    sizes = [grid.axes()[a].n for a in axes]
+    stride = math.prod(sizes)
+    exprs = []
+    for a, n in zip(axes, sizes):
+        stride //= n
+        exprs.append(F.expr(f"(id div {stride}) % {n}").alias(f"i{a}"))
+    voxels = spark.range(math.prod(sizes)).select(*exprs)
+    out = voxels.join(wide, keys, "left")
+    ax = grid.axes()
+    labels = [bin_centre(f"i{a}", ax[a]).alias(a) for a in axes]
+    filled = [F.coalesce(F.col(sensor_column(prefix, s)), F.lit(fill)).alias(sensor_column(prefix, s))
+              for s in sorted(sensor_ids)]
+    return out.select(*labels, *filled).select("*", total_column(prefix, sensor_ids))

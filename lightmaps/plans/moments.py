@@ -17,20 +17,20 @@ from lightmaps.operators.events import centres
 from lightmaps.operators.moments import (
     CELL,
     collapse_z,
-    densify,
+    dense_wide_table,
     finalise_moments,
     merge_moments,
     partial_moments,
 )
-from lightmaps.operators.tables import wide_table
 from lightmaps.plans import reference_sql as rs
 from lightmaps.plans.light import campaign_samples
-from lightmaps.presets import S2_SPEC, SIMULATOR_VERSION, LightTableSpec
+from lightmaps.presets import NEXT100_S1_TWO_STEP, S1_SPEC, S2_SPEC, SIMULATOR_VERSION, LightTableSpec
 from lightmaps.session import new_work_dir
 from lightmaps.sources.bundles import metadata_frame, write_moments
 from lightmaps.sources.tables import Campaign, sensor_ids
 
 AXES = ("x", "y", "z")
+S1_TWO_STEP_SPEC = LightTableSpec("S1", S1_SPEC.campaign, NEXT100_S1_TWO_STEP)
 MOMENT_COLS = ["N", "sum", "sum2"]
 
 
@@ -112,8 +112,15 @@ def light_table_s2_from_moments(spark: SparkSession, root: str, value: str = "me
     merged = merged_state(spark, root, spec)
     pooled = finalise_moments(collapse_z(merged)).select("sensor_id", "ix", "iy", "N", "mean", "err")
     ids = sensor_ids(Campaign(spark, root, spec.campaign).catalog("pmts"))
-    dense = densify(pooled, spark, spec.grid, ("x", "y"), ids)
-    return wide_table(dense, value, spec.grid, ("x", "y"), ids, spec.prefix)
+    return dense_wide_table(pooled, spark, spec.grid, ("x", "y"), ids, value, spec.prefix)
+
+
+def light_table_s1_from_moments(spark: SparkSession, root: str, value: str = "mean") -> DataFrame:
+    """Dense 3-D S1 table of the two-step pipeline: every (x, y, z) of its grid, empty cells 0."""
+    spec = S1_TWO_STEP_SPEC
+    merged = finalise_moments(merged_state(spark, root, spec))
+    ids = sensor_ids(Campaign(spark, root, spec.campaign).catalog("pmts"))
+    return dense_wide_table(merged, spark, spec.grid, AXES, ids, value, spec.prefix)
 
 
 def error_table_s2_from_moments(spark: SparkSession, root: str) -> DataFrame:

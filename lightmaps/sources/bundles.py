@@ -61,15 +61,17 @@ def compact_runs(spark: SparkSession, src: str, dst: str, codec: str = "gzip",
                  tables: tuple[str, ...] = RUN_TABLES) -> dict[str, str]:
     """Rewrite the per-file simulation tables as a compressed copy, losing no row or column.
 
-    Rows are clustered by ``file_id`` on the way out so each output file holds
-    whole run files, which keeps row-group statistics on ``file_id`` tight for
-    later campaign scans.  Returns the location of each copy.
+    Each input split is rewritten as it is, sorted by ``file_id`` within the
+    split: rows arrive grouped by run file, so row-group statistics on
+    ``file_id`` stay tight for later campaign scans, and no shuffle is needed,
+    so a run file holding a large share of the rows cannot overload one task.
+    Returns the location of each copy.
     """
     out = {}
     for name in tables:
         df = read_table(spark, src, name)
         path = os.path.join(dst, f"{name}.parquet")
-        (df.repartitionByRange("file_id").sortWithinPartitions("file_id")
+        (df.sortWithinPartitions("file_id")
          .write.mode("overwrite").option("compression", codec).parquet(path))
         out[name] = path
     return out
