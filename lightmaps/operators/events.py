@@ -126,6 +126,17 @@ def centres(df: DataFrame, grid: Grid, axes: tuple[str, ...]) -> DataFrame:
     return out.drop(*[f"i{n}" for n in axes])
 
 
+def normalise_charge(charges: DataFrame, photons: DataFrame) -> DataFrame:
+    """Add ``q = charge / nphotons`` using each file's own photon count; files without one drop out."""
+    joined = charges.join(photons.select("file_id", "nphotons"), "file_id", "inner")
+    return joined.withColumn("q", F.col("charge").cast("double") / F.col("nphotons").cast("double"))
+
+
+def attach_vertex(charges: DataFrame, verts: DataFrame) -> DataFrame:
+    """Pair each per-event row with every vertex row of the same event; unmatched rows on either side vanish."""
+    return charges.join(verts, EVENT, "inner")
+
+
 def pmt_samples(response: DataFrame, particles: DataFrame, photons: DataFrame,
                 pmt_ids: list[int], grid: Grid, axes: tuple[str, ...],
                 required: tuple[str, ...] | None = None) -> DataFrame:
@@ -142,7 +153,7 @@ def pmt_samples(response: DataFrame, particles: DataFrame, photons: DataFrame,
     binned = voxelise(vertices(particles), grid, required=axes if required is None else required)
     keep = EVENT + [f"i{a}" for a in axes]
     verts = binned.select(*keep).join(photons, "file_id", "inner")
-    joined = charges.select(*EVENT, "sensor_id", "charge").join(verts, EVENT, "inner")
+    joined = attach_vertex(charges.select(*EVENT, "sensor_id", "charge"), verts)
     return joined.select(
         *EVENT, "sensor_id",
         (F.col("charge").cast("double") / F.col("nphotons").cast("double")).alias("q"),

@@ -22,6 +22,7 @@ from lightmaps.operators.moments import (
     merge_moments,
     partial_moments,
 )
+from lightmaps.operators.tables import nonzero_cells
 from lightmaps.plans import reference_sql as rs
 from lightmaps.plans.light import campaign_samples
 from lightmaps.presets import NEXT100_S1_TWO_STEP, S1_SPEC, S2_SPEC, SIMULATOR_VERSION, LightTableSpec
@@ -102,7 +103,7 @@ def nonzero_cells_s2(spark: SparkSession, root: str) -> DataFrame:
     """S2 cells (PMT, x, y) whose z-pooled moments show light: ``N, mean, err`` (population spread)."""
     samples, _ = campaign_samples(spark, root, S2_SPEC, AXES)
     pooled = finalise_moments(collapse_z(partial_moments(samples, by_file=False)))
-    out = centres(pooled.where(F.col("sum") > 0), S2_SPEC.grid, ("x", "y"))
+    out = centres(nonzero_cells(pooled, "sum"), S2_SPEC.grid, ("x", "y"))
     return out.select("sensor_id", "x", "y", "N", "mean", "err")
 
 

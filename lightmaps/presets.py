@@ -9,7 +9,7 @@ expressions in :mod:`lightmaps.functions.binning` and never become data.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 
 @dataclass(frozen=True)
@@ -151,7 +151,6 @@ class LightTableSpec:
     grid: Grid
     detector: Detector = NEXT100
     prefix: str = PMT_PREFIX
-    extra: dict = field(default_factory=dict)
 
 
 S1_SPEC = LightTableSpec("S1", "TPC_S1_LT", NEXT100_S1)

@@ -86,6 +86,14 @@ def scan_manifest(spark: SparkSession, root: str, name: str, manifest: DataFrame
     return restrict_to_files(read_table(spark, root, name), wanted)
 
 
+def union_runs(*frames: DataFrame) -> DataFrame:
+    """Bag union of per-file frames aligned by column name; a column missing from one is null there."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
 def sensor_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Both sensor families in one catalogue: ``sensor_id, kind, x, y, active``.
 
