@@ -7,7 +7,7 @@ pivot to wide form costs one small exchange.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lightmaps.functions.binning import bin_centre

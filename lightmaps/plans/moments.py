@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from lightmaps.operators.events import centres
 from lightmaps.operators.moments import (
-    CELL,
     collapse_z,
     dense_wide_table,
     finalise_moments,

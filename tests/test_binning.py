@@ -7,7 +7,6 @@ import math
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from lightmaps.functions.binning import depth_slice, left_closed_index, right_closed_index, ring_index
 from lightmaps.functions.names import file_number, position_from_name
