@@ -84,6 +84,11 @@ def light_table_s2_gated(spark: SparkSession, root: str) -> DataFrame:
     return light_table(spark, root, S2_SPEC, ("x", "y"), required=("x", "y", "z"))
 
 
+def error_table_s2_gated(spark: SparkSession, root: str) -> DataFrame:
+    """S2 error table that drops events with z off the grid and keeps z as a key, per (x, y, z)."""
+    return light_table(spark, root, S2_SPEC, ("x", "y", "z"), value="err")
+
+
 def error_table_s2(spark: SparkSession, root: str) -> DataFrame:
     """S2 error table over (x, y), z ignored."""
     return light_table(spark, root, S2_SPEC, ("x", "y"), value="err")
@@ -179,6 +184,7 @@ ERROR_TABLE_S1_SQL = _wide_sql(S1_SPEC, ("x", "y", "z"), _ERR)
 LIGHT_TABLE_S2_SQL = _wide_sql(S2_SPEC, ("x", "y"), _MEAN)
 LIGHT_TABLE_S2_GATED_SQL = _wide_sql(S2_SPEC, ("x", "y"), _MEAN, ("x", "y", "z"))
 ERROR_TABLE_S2_SQL = _wide_sql(S2_SPEC, ("x", "y"), _ERR)
+ERROR_TABLE_S2_GATED_SQL = _wide_sql(S2_SPEC, ("x", "y", "z"), _ERR)
 
 NORMALISED_PMT_SAMPLES_SQL = f"""WITH {rs.samples_cte(S1_SPEC.campaign, _S1, ("x", "y", "z"))}
 SELECT file_id, event_id, sensor_id, q, {rs.centre('ix', _S1.x)} AS x, {rs.centre('iy', _S1.y)} AS y,

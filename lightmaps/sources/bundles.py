@@ -44,12 +44,13 @@ def metadata_value(config: DataFrame, parameter: str, cast: str | None = None):
 def write_moments(moments: DataFrame, meta: DataFrame, dst: str, partition: str = "file_id") -> str:
     """Save partial moments, one output per ``partition`` value, with their metadata.
 
-    Dynamic partition overwrite makes a rerun replace only the partitions it
-    writes, so redoing one file's job replaces that file's output and leaves
+    Moments are clustered by ``partition`` first, so each value's folder gets
+    one file (per-file moments are bounded by sensors x voxels).  Dynamic
+    partition overwrite makes a rerun replace only the partitions it writes, so redoing one file's job replaces that file's output and leaves
     the others untouched.  The metadata (grid and run settings) is stored
     beside the moments so a later merge can reject partials made on another grid.
     """
-    (moments.write.mode("overwrite")
+    (moments.repartition(partition).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition)
      .parquet(os.path.join(dst, "moments")))

@@ -13,6 +13,7 @@ CASES = [
     ("light_table_s2", light.light_table_s2, light.LIGHT_TABLE_S2_SQL),
     ("light_table_s2_gated", light.light_table_s2_gated, light.LIGHT_TABLE_S2_GATED_SQL),
     ("error_table_s2", light.error_table_s2, light.ERROR_TABLE_S2_SQL),
+    ("error_table_s2_gated", light.error_table_s2_gated, light.ERROR_TABLE_S2_GATED_SQL),
     ("normalised_pmt_samples", light.normalised_pmt_samples, light.NORMALISED_PMT_SAMPLES_SQL),
     ("voxel_distinct_charges", light.voxel_distinct_charges, light.VOXEL_DISTINCT_CHARGES_SQL),
     ("voxelise_vertices", light.voxelise_vertices, light.VOXELISE_VERTICES_SQL),
@@ -79,6 +80,7 @@ AUDITS = [
     ("sensor_map", products.sensor_map, products.SENSOR_MAP_SQL),
     ("edges_from_centres", products.edges_from_centres, products.EDGES_FROM_CENTRES_SQL),
     ("response_hist2d", products.response_hist2d, products.RESPONSE_HIST2D_SQL),
+    ("point_source_table", products.point_source_table, products.POINT_SOURCE_TABLE_SQL),
 ]
 
 
