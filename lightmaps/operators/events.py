@@ -109,21 +109,20 @@ def voxelise(df: DataFrame, grid: Grid, required: tuple[str, ...] | None = None,
     """
     axes = grid.axes()
     required = tuple(axes) if required is None else required
-    out = df
-    for name, ax in axes.items():
-        out = out.withColumn(f"i{name}", right_closed_index(F.col(f"{prefix}{name}"), ax))
-    for name in required:
-        out = out.where(F.col(f"i{name}").isNotNull())
+    idx = [right_closed_index(F.col(f"{prefix}{name}"), ax).alias(f"i{name}") for name, ax in axes.items()]
+    out = df.select("*", *idx)
+    if required:
+        cond = " AND ".join(f"i{name} IS NOT NULL" for name in required)
+        out = out.where(cond)
     return out
 
 
 def centres(df: DataFrame, grid: Grid, axes: tuple[str, ...]) -> DataFrame:
     """Replace bin indices ``i<axis>`` by the bin centres ``<axis>``."""
     ax = grid.axes()
-    out = df
-    for name in axes:
-        out = out.withColumn(name, bin_centre(f"i{name}", ax[name]))
-    return out.drop(*[f"i{n}" for n in axes])
+    drop = {f"i{n}" for n in axes}
+    keep = [c for c in df.columns if c not in drop and c not in axes]
+    return df.select(*keep, *[bin_centre(f"i{n}", ax[n]).alias(n) for n in axes])
 
 
 def normalise_charge(charges: DataFrame, photons: DataFrame) -> DataFrame:

@@ -95,6 +95,6 @@ def dense_wide_table(cells: DataFrame, spark: SparkSession, grid: Grid, axes: tu
     out = voxels.join(wide, keys, "left")
     ax = grid.axes()
     labels = [bin_centre(f"i{a}", ax[a]).alias(a) for a in axes]
-    filled = [F.coalesce(F.col(sensor_column(prefix, s)), F.lit(fill)).alias(sensor_column(prefix, s))
+    filled = [F.expr(f"coalesce(`{sensor_column(prefix, s)}`, {float(fill)!r}D) AS `{sensor_column(prefix, s)}`")
               for s in sorted(sensor_ids)]
     return out.select(*labels, *filled).select("*", total_column(prefix, sensor_ids))

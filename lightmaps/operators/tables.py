@@ -42,18 +42,17 @@ def pivot_sensors(cells: DataFrame, value: str, sensor_ids: list[int], prefix: s
     plans a single exchange and needs no value-discovery job.
     """
     present = cells.where(F.col(value).isNotNull() & ~F.isnan(value))
-    cols = [F.max(F.when(F.col("sensor_id") == F.lit(s), F.col(value))).alias(sensor_column(prefix, s))
+    # Each column is one SQL expression, so building a wide pivot costs one
+    # call into the JVM per sensor rather than one per operator.
+    cols = [F.expr(f"max(CASE WHEN sensor_id = {int(s)} THEN `{value}` END) AS `{sensor_column(prefix, s)}`")
             for s in sorted(sensor_ids)]
     return present.groupBy(*keys).agg(*cols)
 
 
 def total_column(prefix: str, sensor_ids: list[int]):
     """``{prefix}_total``: row sum of the sensor columns in id order, missing values skipped."""
-    terms = [F.coalesce(F.col(sensor_column(prefix, s)), F.lit(0.0)) for s in sorted(sensor_ids)]
-    total = terms[0] if terms else F.lit(0.0)
-    for t in terms[1:]:
-        total = total + t
-    return total.alias(f"{prefix}_total")
+    terms = [f"coalesce(`{sensor_column(prefix, s)}`, 0D)" for s in sorted(sensor_ids)] or ["0D"]
+    return F.expr(" + ".join(terms) + f" AS `{prefix}_total`")
 
 
 def add_total(wide: DataFrame, prefix: str, sensor_ids: list[int]) -> DataFrame:
