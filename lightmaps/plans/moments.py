@@ -89,6 +89,16 @@ def merged_state(spark: SparkSession, root: str, spec: LightTableSpec = S2_SPEC)
     return merge_moments(load_moments(spark, [dst], spec).drop("file_id"))
 
 
+def campaign_moments(spark: SparkSession, root: str, spec: LightTableSpec = S2_SPEC) -> DataFrame:
+    """Campaign-wide moments by bin index in one aggregate.
+
+    Partial aggregation does the per-file step map-side, so this equals merging
+    saved per-file partials without writing them.
+    """
+    samples, _ = campaign_samples(spark, root, spec, AXES)
+    return partial_moments(samples, by_file=False)
+
+
 def merge_moments_job(spark: SparkSession, root: str) -> DataFrame:
     """Campaign-wide S2 moments per (PMT, voxel), saved with the run metadata and read back."""
     merged = merged_state(spark, root)
@@ -109,7 +119,7 @@ def nonzero_cells_s2(spark: SparkSession, root: str) -> DataFrame:
 def light_table_s2_from_moments(spark: SparkSession, root: str, value: str = "mean",
                                 spec: LightTableSpec = S2_SPEC) -> DataFrame:
     """Dense S2 table from merged moments: every (x, y) of the grid, empty cells and errors 0."""
-    merged = merged_state(spark, root, spec)
+    merged = campaign_moments(spark, root, spec)
     pooled = finalise_moments(collapse_z(merged)).select("sensor_id", "ix", "iy", "N", "mean", "err")
     ids = sensor_ids(Campaign(spark, root, spec.campaign).catalog("pmts"))
     return dense_wide_table(pooled, spark, spec.grid, ("x", "y"), ids, value, spec.prefix)
@@ -118,7 +128,7 @@ def light_table_s2_from_moments(spark: SparkSession, root: str, value: str = "me
 def light_table_s1_from_moments(spark: SparkSession, root: str, value: str = "mean") -> DataFrame:
     """Dense 3-D S1 table of the two-step pipeline: every (x, y, z) of its grid, empty cells 0."""
     spec = S1_TWO_STEP_SPEC
-    merged = finalise_moments(merged_state(spark, root, spec))
+    merged = finalise_moments(campaign_moments(spark, root, spec))
     ids = sensor_ids(Campaign(spark, root, spec.campaign).catalog("pmts"))
     return dense_wide_table(merged, spark, spec.grid, AXES, ids, value, spec.prefix)
 
