@@ -74,7 +74,8 @@ def load_moments(spark: SparkSession, paths: list[str], spec: LightTableSpec = S
         for key in [k for k in want if k.startswith("grid_") or k == "signal_type"]:
             if got.get(key) != want[key]:
                 raise ValueError(f"moments at {p} were made on another grid ({key}: {got.get(key)} != {want[key]})")
-    return spark.read.parquet(*[os.path.join(p, "moments") for p in paths])
+    parts = spark.read.parquet(*[os.path.join(p, "moments") for p in paths])
+    return parts.withColumn("file_id", F.col("file_id").cast("long"))
 
 
 def partial_moments_per_file(spark: SparkSession, root: str) -> DataFrame:
