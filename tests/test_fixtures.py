@@ -204,3 +204,25 @@ def test_odd_tables_run(spark):
         pytest.skip("no odd tables")
     assert light.light_table_s1(spark, root).count() >= 0
     assert read_table(spark, root, "sns_response").count() > 0
+
+
+def test_compaction_round_trip_is_exact(spark, small, tmp_path):
+    from lightmaps.schemas import RUN_TABLES
+    from lightmaps.sources.bundles import compact_runs
+
+    paths = compact_runs(spark, small, str(tmp_path / "compact"))
+    for name in RUN_TABLES:
+        src = read_table(spark, small, name)
+        copy = spark.read.parquet(paths[name])
+        assert copy.schema == src.schema
+        assert src.exceptAll(copy).count() == 0 and copy.exceptAll(src).count() == 0
+
+
+def test_upsert_counts_a_file_once(spark, small, tmp_path):
+    per_file = moments.file_moments(spark, small)
+    state = str(tmp_path / "state")
+    v = moments.upsert_moments(spark, state, 0, per_file)
+    v = moments.upsert_moments(spark, state, v, per_file)
+    once = moments.merge_moments(per_file.drop("file_id"))
+    twice = spark.read.parquet(str(tmp_path / "state" / f"v{v}" / "cells"))
+    assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
