@@ -77,3 +77,23 @@ def test_union_and_preview(spark):
     assert u.count() == 3 and "extra" in u.columns
     first = preview(u, ["file_id", "v", "extra"], 2).collect()
     assert [(r["file_id"], r["extra"]) for r in first] == [(1, None), (1, "y")]
+
+
+def test_axis_span_overshoots_the_maximum():
+    s1_xy = Axis.span(-522.665, 522.665, 65.33)
+    assert s1_xy.n == 17 and math.isclose(s1_xy.hi, 587.945)
+    assert Axis.span(-5, 1190, 20).n == 60 and Axis.span(-5, 1190, 20).hi == 1195
+    assert Axis.span(-500, 500, 20).n == 50 and Axis.span(0, 510, 25).n == 21
+
+
+def test_densify_fills_every_sensor_and_voxel(spark):
+    from lightmaps.operators.moments import densify
+    from lightmaps.presets import Grid
+
+    grid = Grid(Axis(0.0, 1.0, 2), Axis(0.0, 1.0, 3))
+    cells = spark.createDataFrame([(7, 1, 2, 0.5, 3.0)], "sensor_id long, ix long, iy long, mean double, err double")
+    dense = densify(cells, spark, grid, ("x", "y"), [7, 9]).collect()
+    assert len(dense) == 2 * 2 * 3
+    lit = [(r["sensor_id"], r["ix"], r["iy"], r["mean"], r["err"]) for r in dense if r["mean"] != 0.0]
+    assert lit == [(7, 1, 2, 0.5, 3.0)]
+    assert {(r["sensor_id"], r["ix"], r["iy"]) for r in dense} == {(s, i, j) for s in (7, 9) for i in range(2) for j in range(3)}
