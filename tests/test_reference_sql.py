@@ -81,6 +81,7 @@ AUDITS = [
     ("edges_from_centres", products.edges_from_centres, products.EDGES_FROM_CENTRES_SQL),
     ("response_hist2d", products.response_hist2d, products.RESPONSE_HIST2D_SQL),
     ("point_source_table", products.point_source_table, products.POINT_SOURCE_TABLE_SQL),
+    ("point_source_error_table", products.point_source_error_table, products.POINT_SOURCE_ERROR_TABLE_SQL),
 ]
 
 
