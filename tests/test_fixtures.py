@@ -226,3 +226,16 @@ def test_upsert_counts_a_file_once(spark, small, tmp_path):
     once = moments.merge_moments(per_file.drop("file_id"))
     twice = spark.read.parquet(str(tmp_path / "state" / f"v{v}" / "cells"))
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+
+
+def test_results_ignore_partitioning(spark, small):
+    from lightmaps.operators.tables import cell_stats
+
+    resp = read_table(spark, small, "sns_response")
+    a = integrate_time(resp)
+    b = integrate_time(resp.repartition(7, "sensor_id").sortWithinPartitions("time_bin"))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    samples, _ = light.campaign_samples(spark, small, light.S1_SPEC, ("x", "y", "z"))
+    one = cell_stats(samples, ("x", "y", "z")).select("sensor_id", "ix", "iy", "iz", "N")
+    many = cell_stats(samples.repartition(5), ("x", "y", "z")).select("sensor_id", "ix", "iy", "iz", "N")
+    assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
