@@ -41,6 +41,7 @@ MORE = [
     ("psf_first_files", psf.psf_first_files, psf.PSF_FIRST_FILES_SQL),
     ("emission_centroid", psf.emission_centroid, psf.EMISSION_CENTROID_SQL),
     ("psf_config", psf.psf_config, psf.PSF_CONFIG_SQL),
+    ("psf_rejected_events", psf.psf_rejected_events, psf.PSF_REJECTED_EVENTS_SQL),
 ]
 
 
