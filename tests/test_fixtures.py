@@ -239,3 +239,12 @@ def test_results_ignore_partitioning(spark, small):
     one = cell_stats(samples, ("x", "y", "z")).select("sensor_id", "ix", "iy", "iz", "N")
     many = cell_stats(samples.repartition(5), ("x", "y", "z")).select("sensor_id", "ix", "iy", "iz", "N")
     assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
+
+
+def test_observed_sensors_drop_silent_columns(spark):
+    root = light_case(spark, "TPC_S1_LT")
+    full = light.light_table(spark, root, S1, ("x", "y", "z"))
+    seen = light.light_table(spark, root, S1, ("x", "y", "z"), sensors="observed")
+    assert "PmtR11410_2" in full.columns and "PmtR11410_2" not in seen.columns
+    assert seen.columns == ["x", "y", "z", "PmtR11410_0", "PmtR11410_1", "PmtR11410_total"]
+    assert full.drop("PmtR11410_2").exceptAll(seen).count() == 0
