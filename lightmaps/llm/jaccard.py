@@ -194,7 +194,8 @@ def similar_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCE
     other = F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))
     members = members.select("hub", "doc_id", own.alias("own"), other.alias("other")).select(
         "hub", "doc_id", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"))
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    # The documents in the lists grow with the corpus, so they are merged with the texts, not broadcast.
+    texts = docs.select(F.col("doc_id").cast("long"), "text").hint("merge")
 
     def compare(group: pa.Table) -> pa.Table:
         sets = [s for words in hashed_words(group["text"], SPACED_WORDS) for s in shingle_sets(words, shingle)]
