@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from math import e, log
 
@@ -51,6 +52,7 @@ class Page:
         self.tag, self.parent, self.end, self.aside = ["html"], [-1], [0], [False]
         #: Element and text, in page order; a space where a block or a line begins or ends.
         self.text: list[tuple[int, str]] = []
+        self.open: Counter[str] = Counter()
         stack, at = [0], 0
         while found := MARKUP.search(source, at):
             if found.start() > at:
@@ -77,6 +79,7 @@ class Page:
                     at = end.end()
                 elif name not in VOID:
                     stack.append(k)
+                    self.open[name] += 1
         if at < len(source):
             self.text.append((stack[-1], source[at:]))
         self._close(stack, ("html",), ())
@@ -84,10 +87,13 @@ class Page:
 
     def _close(self, stack: list[int], names: tuple[str, ...], barriers: Iterable[str]) -> None:
         """End the innermost open element of these names, and all in it, unless a barrier is in between."""
+        if "html" not in names and not any(self.open[name] for name in names):
+            return
         for depth in range(len(stack) - 1, 0, -1):
             if self.tag[stack[depth]] in names:
                 for k in stack[depth:]:
                     self.end[k] = len(self.tag)
+                self.open.subtract(self.tag[k] for k in stack[depth:])
                 apart = any(self.tag[k] not in INLINE for k in stack[depth:])
                 del stack[depth:]
                 if apart:
