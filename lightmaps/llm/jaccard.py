@@ -9,13 +9,14 @@ reading the set again.  Blocks, unlike single n-grams, are rarely shared by text
 the same passage.
 
 Documents with equal sets are joined first, at no cost.  Of the others, all that meet in lists with
-the same first document are compared exactly, and the links are returned as a forest: it connects
-the same documents as all links do, and has fewer rows than there are documents in the lists.
+the same first document form a group.  Small sketches of the sets show which of its documents can't
+be similar to any other; the texts of the rest are compared exactly.  The links are returned as a
+forest: it connects the same documents as all links do, and has fewer rows than the groups have.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from math import comb
 
 import numpy as np
@@ -27,11 +28,14 @@ from pyspark.sql import functions as F
 from lightmaps.llm.components import connected_components
 from lightmaps.llm.storage import stored
 from lightmaps.llm.words import SPACED_WORDS, Words, hashed_words, mix
+from lightmaps.sources.tables import bounded_broadcast
 
 #: Words of an n-gram and least similarity in percent, for near duplicates.
 SHINGLE, PERCENT = 5, 80
 #: Documents compared in one piece; larger groups are compared piece against piece.
 GROUP = 500
+#: Bits of a set's sketch.
+SKETCH = 2048
 
 _STEPS = [np.uint64(pow(0xD6E8FEB86659FD93, k + 1, 1 << 64)) for k in range(32)]
 
@@ -112,28 +116,61 @@ class Signatures:
         return hashes
 
 
-def document_sets(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """Per document: the size of its n-gram set, a 128-bit hash of it and its signatures."""
-    signatures = Signatures(percent)
+def scanned(docs: DataFrame, shingle: int, schema: str, describe: Callable[[list[np.ndarray]], list[pa.Array]]) -> DataFrame:
+    """doc_id and what ``describe`` makes of the documents' n-gram sets, by ``schema``."""
+    names = [field.split()[0] for field in schema.split(", ")]
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, one, two, signs = [], [], [], []
-            for words in hashed_words(batch.column(1), SPACED_WORDS):
-                for grams in shingle_sets(words, shingle):
-                    sizes.append(len(grams))
-                    one.append(grams.sum(dtype=np.uint64))
-                    two.append(mix(grams ^ _STEPS[8]).sum(dtype=np.uint64))
-                    signs.append(signatures.of(grams))
-            offsets = np.r_[0, np.cumsum([len(s) for s in signs])].astype(np.int32)
-            flat = np.concatenate([np.zeros(0, np.uint64), *signs]).view(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(np.array(one, np.uint64).view(np.int64)),
-                 pa.array(np.array(two, np.uint64).view(np.int64)), pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))],
-                ["doc_id", "n_shingles", "hash_1", "hash_2", "signatures"])
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        scan, "doc_id long, n_shingles long, hash_1 long, hash_2 long, signatures array<long>")
+            sets = [grams for words in hashed_words(batch.column(1), SPACED_WORDS) for grams in shingle_sets(words, shingle)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *describe(sets)], ["doc_id", *names])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scan, f"doc_id long, {schema}")
+
+
+def _sums(sets: list[np.ndarray]) -> pa.Array:
+    return pa.array(np.array([s.sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64))
+
+
+def sketch(grams: np.ndarray) -> bytes:
+    """For each bit the parity of the n-grams that fall on it.
+
+    An n-gram that two sets don't share changes one bit, so they differ in at least as many n-grams
+    as their sketches do in bits.
+    """
+    return np.packbits(np.bincount((grams % np.uint64(SKETCH)).astype(np.int64), minlength=SKETCH) & 1).tobytes()
+
+
+def document_sets(docs: DataFrame, shingle: int) -> DataFrame:
+    """Per document: the size of its n-gram set, a 128-bit hash of it and its sketch."""
+    return scanned(docs, shingle, "n_shingles long, hash_1 long, hash_2 long, sketch binary", lambda sets: [
+        pa.array([len(s) for s in sets], pa.int64()), _sums(sets), _sums([mix(s ^ _STEPS[8]) for s in sets]),
+        pa.array([sketch(s) for s in sets], pa.binary())])
+
+
+def document_signatures(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Per document: half the hash of its n-gram set, and the set's signatures."""
+    signatures = Signatures(percent)
+
+    def describe(sets: list[np.ndarray]) -> list[pa.Array]:
+        signs = [signatures.of(s) for s in sets]
+        offsets = np.r_[0, np.cumsum([len(s) for s in signs])].astype(np.int32)
+        flat = np.concatenate([np.zeros(0, np.uint64), *signs]).view(np.int64)
+        return [_sums(sets), pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))]
+
+    return scanned(docs, shingle, "hash_1 long, signatures array<long>", describe)
+
+
+def likely(sizes: np.ndarray, sketches: list[bytes], percent: int) -> np.ndarray:
+    """Which sets of a group can be similar to another one of it, by sizes and sketches."""
+    bits = np.frombuffer(b"".join(sketches), np.uint64).reshape(len(sizes), -1)
+    keep = np.zeros(len(sizes), bool)
+    for k in range(len(sizes) - 1):
+        apart = np.bitwise_count(bits[k + 1 :] ^ bits[k]).sum(1, dtype=np.int64)
+        near = apart * (100 + percent) <= (sizes[k + 1 :] + sizes[k]) * (100 - percent)
+        keep[k] |= near.any()
+        keep[k + 1 :] |= near
+    return keep
 
 
 def linked(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -178,12 +215,14 @@ def similar_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCE
     Null texts and texts without words are linked with nothing.  Every row gets a row; other columns
     of ``docs`` are ignored.
     """
-    sets = stored(document_sets(docs, shingle, percent), "ngram-sets")
+    sets = stored(document_sets(docs, shingle), "ngram-sets")
     key = ["n_shingles", "hash_1", "hash_2"]
     distinct = stored(sets.where("n_shingles > 0").groupBy(*key).agg(
-        F.min("doc_id").alias("first_id"), F.first("signatures").alias("signatures")), "distinct-sets")
+        F.min("doc_id").alias("first_id"), F.first("sketch").alias("sketch")), "distinct-sets")
+    copies = stored(sets.join(distinct, key).where("doc_id != first_id").select("doc_id", "hash_1").distinct(), "copies")
     lists = (
-        distinct.select(F.explode("signatures").alias("signature"), F.col("first_id").alias("doc_id"))
+        document_signatures(docs, shingle, percent).join(bounded_broadcast(copies), ["doc_id", "hash_1"], "left_anti")
+        .select(F.explode("signatures").alias("signature"), "doc_id")
         .withColumn("hub", F.min("doc_id").over(Window.partitionBy("signature")))
         .where("hub != doc_id").select("hub", "doc_id").distinct()
     )
@@ -194,15 +233,23 @@ def similar_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCE
     other = F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))
     members = members.select("hub", "doc_id", own.alias("own"), other.alias("other")).select(
         "hub", "doc_id", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"))
-    # The documents in the lists grow with the corpus, so they are merged with the texts, not broadcast.
-    texts = docs.select(F.col("doc_id").cast("long"), "text").hint("merge")
+    group = ["hub", "one", "two"]
+
+    def sift(rows: pa.Table) -> pa.Table:
+        keep = likely(rows["n_shingles"].to_numpy(), rows["sketch"].to_pylist(), percent)
+        return rows.select([*group, "doc_id"]).filter(pa.array(keep))
+
+    sketches = distinct.select(F.col("first_id").alias("doc_id"), "n_shingles", "sketch")
+    members = stored(members.join(sketches, "doc_id").groupBy(*group).applyInArrow(
+        sift, "hub long, one int, two int, doc_id long"), "likely-members")
 
-    def compare(group: pa.Table) -> pa.Table:
-        sets = [s for words in hashed_words(group["text"], SPACED_WORDS) for s in shingle_sets(words, shingle)]
-        links = linked(group["doc_id"].to_numpy(), sets, percent)
+    def compare(rows: pa.Table) -> pa.Table:
+        sets = [s for words in hashed_words(rows["text"], SPACED_WORDS) for s in shingle_sets(words, shingle)]
+        links = linked(rows["doc_id"].to_numpy(), sets, percent)
         return pa.table({"u": pa.array([u for u, _ in links], pa.int64()), "v": pa.array([v for _, v in links], pa.int64())})
 
-    links = members.join(texts, "doc_id").groupBy("hub", "one", "two").applyInArrow(compare, "u long, v long")
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(bounded_broadcast(members), "doc_id")
+    links = texts.groupBy(*group).applyInArrow(compare, "u long, v long")
     groups = connected_components(links)
     named = distinct.join(groups, distinct.first_id == groups.id, "left").select(
         *key, F.coalesce("component", "first_id").alias("component_id"))

@@ -49,6 +49,8 @@ def made_up(seed, sizes):
 @pytest.mark.parametrize("size, percent, group", [(3, 90, 500), (5, 80, 500), (1, 80, 3)])
 def test_groups_equal_all_pairs(spark, odd_documents, monkeypatch, size, percent, group):
     monkeypatch.setattr(jaccard, "GROUP", group)
+    if group == 3:  # as where a table is too large to broadcast
+        monkeypatch.setattr(jaccard, "bounded_broadcast", lambda df: df.hint("merge"))
     docs = made_up(7, [*range(1, 30), 60, 80, 100, 150, 300, 301])
     docs += [(1000 + r.doc_id, r.text) for r in odd_documents.collect()]
     out = jaccard.similar_groups(spark.createDataFrame(docs, "doc_id long, text string"), size, percent).collect()
