@@ -5,9 +5,7 @@ Key ideas
 * An event is ``(file_id, event_id)``: event ids repeat across run files and
   resubmitted jobs, so every join on events includes the file.
 * Rows that agree on a table's natural key are exact copies (a stretch of a
-  run file delivered twice).  Copies are removed with a keyed aggregate, which
-  Spark combines map-side, so even a huge group of copies never reaches one
-  task whole.
+  run file delivered twice) and count once.
 * Time bins are summed away before the vertex join, and vertices are binned
   once per event before the join rather than once per event and sensor.
 """
@@ -20,6 +18,7 @@ from pyspark.sql import functions as F
 from lightmaps.functions.binning import bin_centre, right_closed_index
 from lightmaps.functions.params import whole_number
 from lightmaps.presets import NPHOTONS_KEY, NUM_EVENTS_KEY, Grid
+from lightmaps.sources.tables import bounded_broadcast
 
 EVENT = ["file_id", "event_id"]
 RESPONSE_KEY = ["file_id", "event_id", "sensor_id", "time_bin"]
@@ -52,44 +51,41 @@ def run_params(configuration: DataFrame) -> DataFrame:
 
 
 def photon_counts(configuration: DataFrame) -> DataFrame:
-    """``file_id, nphotons`` of the files that have a readable photon count."""
-    return run_params(configuration).where(F.col("nphotons").isNotNull()).select("file_id", "nphotons")
+    """``file_id, nphotons`` of the files that have a readable photon count above zero."""
+    return run_params(configuration).where(F.col("nphotons") > 0).select("file_id", "nphotons")
 
 
-# Above this many ids, membership is a semi join rather than an IN list: long
-# IN lists make Catalyst's constraint propagation through joins slow.
-IN_LIST_MAX = 256
+def filter_sensors(response: DataFrame, ids: list[int]) -> DataFrame:
+    """Keep the rows of a few sensors; the ids are pushed into the Parquet scan."""
+    return response.where(F.col("sensor_id").isin(ids))
 
 
-def filter_sensors(response: DataFrame, ids: list[int], catalog: DataFrame | None = None,
-                   keep: bool = True) -> DataFrame:
-    """Keep (or, with ``keep=False``, drop) the rows of one sensor family.
+def catalogue_rows(response: DataFrame, catalog: DataFrame, keep: bool = True) -> DataFrame:
+    """Keep (or, with ``keep=False``, drop) the rows whose sensor is in a catalogue of any size.
 
-    A short id list is pushed into the Parquet scan as ``IN``.  A long one
-    pushes only its id range into the scan and tests membership with a semi
-    (or anti) join against the broadcast catalogue, whose size is fixed by the
-    detector hardware.
+    Membership is a semi (or anti) join; what is kept also has the catalogue's
+    id range pushed into the scan.
     """
-    if len(ids) <= IN_LIST_MAX or catalog is None:
-        member = F.col("sensor_id").isin(ids)
-        return response.where(member if keep else ~member)
-    ids_df = F.broadcast(catalog.select("sensor_id").distinct())
-    if keep:
-        ranged = response.where(F.col("sensor_id").between(min(ids), max(ids)))
-        return ranged.join(ids_df, "sensor_id", "left_semi")
-    return response.join(ids_df, "sensor_id", "left_anti")
+    ids = catalog.select("sensor_id").distinct()
+    if not keep:
+        return response.join(bounded_broadcast(ids), "sensor_id", "left_anti")
+    span = ids.agg(F.min("sensor_id").alias("lo"), F.max("sensor_id").alias("hi")).first()
+    if span["lo"] is None:
+        return response.where(F.lit(False))
+    ranged = response.where(F.col("sensor_id").between(span["lo"], span["hi"]))
+    return ranged.join(bounded_broadcast(ids), "sensor_id", "left_semi")
 
 
 def integrate_time(response: DataFrame) -> DataFrame:
-    """Charge per event and sensor summed over time bins, copies counted once.
+    """Charge per event and sensor summed over time bins, exact copies counted once.
 
-    Copies are exact, so a keys-only ``distinct`` removes them; it aggregates
-    map-side first, so even a huge group of copies shrinks before the shuffle.
+    Rows are shuffled once, by event.  Removing copies, summing time bins and a
+    later join on events all find their rows together.
 
     Returns ``file_id, event_id, sensor_id, charge, n_bins``; ``charge`` is null
     when every charge of the group is null.
     """
-    unique = response.select(*RESPONSE_KEY, "charge").distinct()
+    unique = response.select(*RESPONSE_KEY, "charge").repartition(*EVENT).distinct()
     return unique.groupBy("file_id", "event_id", "sensor_id").agg(
         F.sum("charge").alias("charge"), F.count("time_bin").alias("n_bins"))
 

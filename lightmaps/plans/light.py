@@ -24,18 +24,21 @@ from lightmaps.operators.events import (
 from lightmaps.operators.tables import cell_stats, observed_sensors, voxel_distinct, wide_table
 from lightmaps.plans import reference_sql as rs
 from lightmaps.presets import S1_SPEC, S2_SPEC, LightTableSpec
+from lightmaps.sources.bundles import stored
 from lightmaps.sources.tables import Campaign, sensor_ids
 
 
 def campaign_samples(spark: SparkSession, root: str, spec: LightTableSpec, axes: tuple[str, ...],
                      required: tuple[str, ...] | None = None,
-                     files: DataFrame | None = None) -> tuple[DataFrame, list[int]]:
+                     files: DataFrame | None = None,
+                     sensors: list[int] | None = None) -> tuple[DataFrame, list[int]]:
     """Normalised PMT samples of a light-table campaign, and the PMT ids in catalogue order.
 
-    ``files`` (a ``file_id`` column) limits the job to some of the campaign's files.
+    ``files`` (a ``file_id`` column) limits the job to some of the campaign's
+    files, ``sensors`` to some PMTs.
     """
     camp = Campaign(spark, root, spec.campaign, files)
-    ids = sensor_ids(camp.catalog("pmts"))
+    ids = sensor_ids(camp.catalog("pmts")) if sensors is None else sensors
     photons = camp.per_file(photon_counts(camp.table("configuration")))
     samples = pmt_samples(camp.table("sns_response"), camp.table("particles"), photons,
                           ids, spec.grid, axes, required)
@@ -55,6 +58,7 @@ def light_table(spark: SparkSession, root: str, spec: LightTableSpec, axes: tupl
     samples, ids = campaign_samples(spark, root, spec, axes, required, files)
     cells = cell_stats(samples, axes)
     if sensors == "observed":
+        cells = stored(cells, "light-cells")
         ids = observed_sensors(cells, value)
     return wide_table(cells, value, spec.grid, axes, ids, spec.prefix)
 

@@ -2,8 +2,9 @@
 
 Step one computes sparse ``(N, sum, sum2)`` per file and cell and saves it,
 one output per run file, with the grid it was made on.  Step two merges any
-set of saved partials; it refuses partials made on another grid.  The same
-state can be upserted batch by batch as new files land.
+set of saved partials, refuses partials made on another grid, and makes light
+and error tables of them without the raw tables.  The same state can be
+upserted batch by batch as new files land.
 """
 
 from __future__ import annotations
@@ -26,17 +27,17 @@ from lightmaps.plans import reference_sql as rs
 from lightmaps.plans.light import campaign_samples
 from lightmaps.presets import NEXT100_S1_TWO_STEP, S1_SPEC, S2_SPEC, SIMULATOR_VERSION, LightTableSpec
 from lightmaps.session import new_work_dir
-from lightmaps.sources.bundles import metadata_frame, write_moments
-from lightmaps.sources.tables import Campaign, sensor_ids
+from lightmaps.sources.bundles import claim_grid, metadata_frame, path_exists, require_grid, write_moments
+from lightmaps.sources.tables import Campaign
 
 AXES = ("x", "y", "z")
 S1_TWO_STEP_SPEC = LightTableSpec("S1", S1_SPEC.campaign, NEXT100_S1_TWO_STEP)
 MOMENT_COLS = ["N", "sum", "sum2"]
 
 
-def moments_metadata(spark: SparkSession, spec: LightTableSpec) -> DataFrame:
-    """Grid and run labels stored with saved moments."""
-    pairs = list(spec.grid.describe().items()) + [
+def moments_metadata(spark: SparkSession, spec: LightTableSpec, sensors: list[int] | None = None) -> DataFrame:
+    """Grid, run labels and sensor ids stored with saved moments."""
+    pairs = list(spec.grid.describe().items()) + [("sensors", ",".join(map(str, sensors or [])))] + [
         ("signal_type", spec.signal), ("campaign", spec.campaign), ("nexus", SIMULATOR_VERSION)]
     return metadata_frame(spark, pairs)
 
@@ -62,25 +63,24 @@ def _labelled(moments: DataFrame, spec: LightTableSpec) -> DataFrame:
 def save_file_moments(spark: SparkSession, root: str, dst: str, spec: LightTableSpec = S2_SPEC,
                       files: DataFrame | None = None) -> str:
     """Compute and save per-file moments with their grid metadata (one output per file)."""
-    moments = file_moments(spark, root, spec, files)
-    return write_moments(moments, moments_metadata(spark, spec), dst)
+    samples, ids = campaign_samples(spark, root, spec, AXES, files=files)
+    return write_moments(partial_moments(samples), moments_metadata(spark, spec, ids), dst)
 
 
 def load_moments(spark: SparkSession, paths: list[str], spec: LightTableSpec = S2_SPEC) -> DataFrame:
     """Read saved per-file moments, refusing any set made on another grid or signal."""
-    want = dict(moments_metadata(spark, spec).select("parameter", "value").collect())
     for p in paths:
-        got = dict(spark.read.parquet(os.path.join(p, "meta")).collect())
-        for key in [k for k in want if k.startswith("grid_") or k == "signal_type"]:
-            if got.get(key) != want[key]:
-                raise ValueError(f"moments at {p} were made on another grid ({key}: {got.get(key)} != {want[key]})")
+        require_grid(spark, p, spec.grid.describe() | {"signal_type": spec.signal})
     parts = spark.read.parquet(*[os.path.join(p, "moments") for p in paths])
     return parts.withColumn("file_id", F.col("file_id").cast("long"))
 
 
-def partial_moments_per_file(spark: SparkSession, root: str) -> DataFrame:
-    """Per-file S2 moments per (PMT, voxel centre), written one output per file and read back."""
-    dst = save_file_moments(spark, root, new_work_dir(spark, "partial-moments"))
+def partial_moments_per_file(spark: SparkSession, root: str, dst: str | None = None) -> DataFrame:
+    """Per-file S2 moments per (PMT, voxel centre), written one output per file to ``dst`` and read back.
+
+    Without ``dst`` they go to a new work folder.
+    """
+    dst = save_file_moments(spark, root, dst or new_work_dir(spark, "partial-moments"))
     return _labelled(load_moments(spark, [dst]), S2_SPEC)
 
 
@@ -90,22 +90,12 @@ def merged_state(spark: SparkSession, root: str, spec: LightTableSpec = S2_SPEC)
     return merge_moments(load_moments(spark, [dst], spec).drop("file_id"))
 
 
-def campaign_moments(spark: SparkSession, root: str, spec: LightTableSpec = S2_SPEC) -> DataFrame:
-    """Campaign-wide moments by bin index in one aggregate.
-
-    Partial aggregation does the per-file step map-side, so this equals merging
-    saved per-file partials without writing them.
-    """
-    samples, _ = campaign_samples(spark, root, spec, AXES)
-    return partial_moments(samples, by_file=False)
-
-
-def merge_moments_job(spark: SparkSession, root: str) -> DataFrame:
-    """Campaign-wide S2 moments per (PMT, voxel), saved with the run metadata and read back."""
+def merge_moments_job(spark: SparkSession, root: str, dst: str | None = None) -> DataFrame:
+    """Campaign-wide S2 moments per (PMT, voxel), saved with the run metadata to ``dst`` and read back."""
     merged = merged_state(spark, root)
-    dst = new_work_dir(spark, "merged-moments")
+    dst = dst or new_work_dir(spark, "merged-moments")
+    claim_grid(spark, dst, moments_metadata(spark, S2_SPEC))
     merged.write.mode("overwrite").parquet(os.path.join(dst, "moments"))
-    moments_metadata(spark, S2_SPEC).write.mode("overwrite").parquet(os.path.join(dst, "meta"))
     return _labelled(spark.read.parquet(os.path.join(dst, "moments")), S2_SPEC)
 
 
@@ -117,55 +107,79 @@ def nonzero_cells_s2(spark: SparkSession, root: str) -> DataFrame:
     return out.select("sensor_id", "x", "y", "N", "mean", "err")
 
 
+def table_from_saved(spark: SparkSession, paths: list[str], spec: LightTableSpec, axes: tuple[str, ...],
+                     value: str = "mean") -> DataFrame:
+    """Dense light table (``mean``) or error table (``err``) from saved per-file moments alone.
+
+    Every voxel of the grid over ``axes`` has a row; empty cells and undefined
+    spreads are 0.  The raw tables aren't read and may be gone.
+    """
+    merged = merge_moments(load_moments(spark, paths, spec).drop("file_id"))
+    cells = finalise_moments(merged if "z" in axes else collapse_z(merged))
+    ids = {s for p in paths for s in dict(spark.read.parquet(os.path.join(p, "meta")).collect())["sensors"].split(",") if s}
+    return dense_wide_table(cells, spark, spec.grid, axes, sorted(map(int, ids)), value, spec.prefix)
+
+
+def _two_step(spark: SparkSession, root: str, spec: LightTableSpec, axes: tuple[str, ...], value: str) -> DataFrame:
+    saved = save_file_moments(spark, root, new_work_dir(spark, "partial-moments"), spec)
+    return table_from_saved(spark, [saved], spec, axes, value)
+
+
 def light_table_s2_from_moments(spark: SparkSession, root: str, value: str = "mean",
                                 spec: LightTableSpec = S2_SPEC) -> DataFrame:
-    """Dense S2 table from merged moments: every (x, y) of the grid, empty cells and errors 0."""
-    merged = campaign_moments(spark, root, spec)
-    pooled = finalise_moments(collapse_z(merged)).select("sensor_id", "ix", "iy", "N", "mean", "err")
-    ids = sensor_ids(Campaign(spark, root, spec.campaign).catalog("pmts"))
-    return dense_wide_table(pooled, spark, spec.grid, ("x", "y"), ids, value, spec.prefix)
+    """Dense S2 table from saved moments: every (x, y) of the grid, empty cells and errors 0."""
+    return _two_step(spark, root, spec, ("x", "y"), value)
+
+
+def error_table_s2_from_moments(spark: SparkSession, root: str) -> DataFrame:
+    """Dense S2 error table from saved moments (population spread, 0 where undefined)."""
+    return light_table_s2_from_moments(spark, root, value="err")
 
 
-def light_table_s1_from_moments(spark: SparkSession, root: str, value: str = "mean") -> DataFrame:
+def light_table_s1_from_moments(spark: SparkSession, root: str, value: str = "mean",
+                                spec: LightTableSpec = S1_TWO_STEP_SPEC) -> DataFrame:
     """Dense 3-D S1 table of the two-step pipeline: every (x, y, z) of its grid, empty cells 0."""
-    spec = S1_TWO_STEP_SPEC
-    merged = finalise_moments(campaign_moments(spark, root, spec))
-    ids = sensor_ids(Campaign(spark, root, spec.campaign).catalog("pmts"))
-    return dense_wide_table(merged, spark, spec.grid, AXES, ids, value, spec.prefix)
+    return _two_step(spark, root, spec, AXES, value)
 
 
-def error_table_s2_from_moments(spark: SparkSession, root: str) -> DataFrame:
-    """Dense S2 error table from merged moments (population spread, 0 where undefined)."""
-    return light_table_s2_from_moments(spark, root, value="err")
+def error_table_s1_from_moments(spark: SparkSession, root: str) -> DataFrame:
+    """Dense 3-D S1 error table of the two-step pipeline (population spread, 0 where undefined)."""
+    return light_table_s1_from_moments(spark, root, value="err")
+
 
+def state_version(spark: SparkSession, state_dir: str) -> int:
+    """The last complete version of an upserted state; 0 before the first."""
+    version = 0
+    while path_exists(spark, os.path.join(state_dir, f"v{version + 1}", "applied", "_SUCCESS")):
+        version += 1
+    return version
 
-def upsert_moments(spark: SparkSession, state_dir: str, version: int, batch: DataFrame) -> int:
-    """Fold per-file moments of newly landed files into saved state; returns the new version.
 
-    State version ``k`` lives in ``state_dir/v<k>`` as ``cells`` (moments per
-    cell) and ``applied`` (file ids already folded in).  Files already applied
-    are skipped, so applying a file twice counts it once.  Each version is a
-    written table, which also cuts the lineage between batches.
+def upsert_moments(spark: SparkSession, root: str, state_dir: str, files: DataFrame,
+                   spec: LightTableSpec = S2_SPEC) -> DataFrame:
+    """Fold newly delivered run files (``file_id``) into saved moments; the new state by bin index.
+
+    ``state_dir/v<k>`` holds the ``cells`` of version k and the file ids
+    ``applied`` so far, written last, so any session goes on from the last
+    complete version.  Files applied before are left out before anything is
+    read; a file without samples counts as applied too.
     """
-    prev = os.path.join(state_dir, f"v{version}")
-    nxt = os.path.join(state_dir, f"v{version + 1}")
-    if version > 0:
-        cells = spark.read.parquet(os.path.join(prev, "cells"))
-        applied = spark.read.parquet(os.path.join(prev, "applied"))
-        fresh = batch.join(applied, "file_id", "left_anti")
-    else:
-        cells = None
-        applied = None
-        fresh = batch
-    new_cells = fresh.drop("file_id")
-    if cells is not None:
-        new_cells = cells.unionByName(new_cells)
-    merge_moments(new_cells).write.mode("overwrite").parquet(os.path.join(nxt, "cells"))
-    files = fresh.select("file_id").distinct()
+    claim_grid(spark, state_dir, moments_metadata(spark, spec))
+    version = state_version(spark, state_dir)
+    old, new = (os.path.join(state_dir, f"v{v}") for v in (version, version + 1))
+    fresh = files.select("file_id").distinct()
+    applied = spark.read.parquet(os.path.join(old, "applied")) if version else None
     if applied is not None:
-        files = applied.unionByName(files).distinct()
-    files.write.mode("overwrite").parquet(os.path.join(nxt, "applied"))
-    return version + 1
+        fresh = fresh.join(applied, "file_id", "left_anti")
+        if fresh.isEmpty():
+            return spark.read.parquet(os.path.join(old, "cells"))
+    samples, _ = campaign_samples(spark, root, spec, AXES, files=fresh)
+    cells = partial_moments(samples, by_file=False)
+    if version:
+        cells = merge_moments(spark.read.parquet(os.path.join(old, "cells")).unionByName(cells))
+    cells.write.mode("overwrite").parquet(os.path.join(new, "cells"))
+    (fresh if applied is None else applied.unionByName(fresh)).write.mode("overwrite").parquet(os.path.join(new, "applied"))
+    return spark.read.parquet(os.path.join(new, "cells"))
 
 
 def landing_batches(run_files: DataFrame, batches: int) -> DataFrame:
@@ -184,23 +198,16 @@ def landing_batches(run_files: DataFrame, batches: int) -> DataFrame:
     return run_files.select("file_id", batch.alias("batch"))
 
 
-def incremental_moments_upsert(spark: SparkSession, root: str, batches: int = 3) -> DataFrame:
-    """Merge S2 moments batch by batch as files land (by ``written_at``), then re-apply the last batch.
+def incremental_moments_upsert(spark: SparkSession, root: str, batches: int = 3, state_dir: str | None = None) -> DataFrame:
+    """Merge S2 moments batch by batch as files land (by ``written_at``), then deliver the last batch again.
 
-    The final state equals merging every file at once; the repeated batch
-    shows that a file applied twice counts once.
+    The final state equals merging every file at once: a file delivered twice
+    counts once.  ``state_dir`` keeps the state; by default it is a new work folder.
     """
-    camp = Campaign(spark, root, S2_SPEC.campaign)
-    landed = landing_batches(camp.run_files(), batches)
-    state_dir = new_work_dir(spark, "moments-state")
-    version = 0
-    last = None
-    for b in range(1, batches + 1):
-        files = landed.where(F.col("batch") == b).select("file_id")
-        last = file_moments(spark, root, S2_SPEC, files)
-        version = upsert_moments(spark, state_dir, version, last)
-    version = upsert_moments(spark, state_dir, version, last)
-    cells = spark.read.parquet(os.path.join(state_dir, f"v{version}", "cells"))
+    landed = landing_batches(Campaign(spark, root, S2_SPEC.campaign).run_files(), batches)
+    state_dir = state_dir or new_work_dir(spark, "moments-state")
+    for b in [*range(1, batches + 1), batches]:
+        cells = upsert_moments(spark, root, state_dir, landed.where(F.col("batch") == b))
     return _labelled(cells, S2_SPEC)
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lightmaps.operators.events import EVENT, filter_sensors, integrate_time, run_params, unique_rows
+from lightmaps.operators.events import EVENT, catalogue_rows, integrate_time, run_params, unique_rows
 from lightmaps.session import new_work_dir
 from lightmaps.sources.bundles import read_bundle, write_bundle
 from lightmaps.sources.tables import bounded_broadcast, read_table, sensor_catalog, sensor_ids
@@ -36,9 +36,7 @@ def duplicate_response_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def foreign_sensor_rows(spark: SparkSession, root: str) -> DataFrame:
     """Response rows naming a sensor in neither catalogue, per file and sensor."""
-    catalog = sensor_catalog(spark, root)
-    known = sensor_ids(catalog)
-    resp = filter_sensors(read_table(spark, root, "sns_response"), known, catalog, keep=False)
+    resp = catalogue_rows(read_table(spark, root, "sns_response"), sensor_catalog(spark, root), keep=False)
     return resp.groupBy("file_id", "sensor_id").agg(F.count("*").alias("rows"), F.sum("charge").alias("charge"))
 
 
@@ -50,13 +48,9 @@ def sensor_occupancy(spark: SparkSession, root: str) -> DataFrame:
     charges = integrate_time(resp.select("file_id", "event_id", "sensor_id", "time_bin", "charge"))
     hits = charges.where(F.col("charge") > 0).join(rf, "file_id").groupBy("campaign", "sensor_id").agg(
         F.count("*").alias("hit_events"))
-    campaigns = [r["campaign"] for r in events.select("campaign").limit(10_001).collect()]
-    if len(campaigns) > 10_000:
-        raise ValueError("too many campaigns for one occupancy report")
     cat = sensor_catalog(spark, root).select("sensor_id", "active")
-    grid = cat.withColumn("campaign", F.explode(F.array(*[F.lit(c) for c in campaigns]))) if campaigns \
-        else cat.withColumn("campaign", F.lit(None).cast("string")).where(F.lit(False))
-    out = grid.join(F.broadcast(events), "campaign").join(hits, ["campaign", "sensor_id"], "left")
+    # The report has a row for every sensor and campaign, lit or not.
+    out = cat.crossJoin(events).join(hits, ["campaign", "sensor_id"], "left")
     hit = F.coalesce("hit_events", F.lit(0))
     return out.select("campaign", "sensor_id", "active", "events", hit.alias("hit_events"),
                       (hit / F.col("events")).alias("occupancy"))
@@ -114,10 +108,11 @@ def orphan_events(spark: SparkSession, root: str) -> DataFrame:
         *EVENT, side.alias("side"), F.coalesce("r_rows", "p_rows").alias("rows"))
 
 
-def slim_events(spark: SparkSession, root: str) -> DataFrame:
+def slim_events(spark: SparkSession, root: str, dst: str | None = None) -> DataFrame:
     """Per event and PMT: time-summed charge with every vertex of the event (not normalised).
 
-    Written with the per-file run parameters as one product, then read back.
+    Written with the per-file run parameters as one product to ``dst`` (by
+    default a new work folder), then read back.
     """
     pmt_ids = sensor_ids(read_table(spark, root, "pmts"))
     resp = read_table(spark, root, "sns_response").where(F.col("sensor_id").isin(pmt_ids))
@@ -126,7 +121,7 @@ def slim_events(spark: SparkSession, root: str) -> DataFrame:
         *EVENT, "particle_id", "initial_x", "initial_y", "initial_z"), EVENT + ["particle_id"]).drop("particle_id")
     slim = charges.join(verts, EVENT, "inner").select(
         "file_id", "sensor_id", "event_id", "charge", "initial_x", "initial_y", "initial_z")
-    dst = new_work_dir(spark, "slim")
+    dst = dst or new_work_dir(spark, "slim")
     write_bundle(dst, {"PMT_Response": slim, "Config": run_params(read_table(spark, root, "configuration"))})
     return read_bundle(spark, dst, "PMT_Response")
 

@@ -13,7 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lightmaps.schemas import METADATA, RUN_TABLES
-from lightmaps.sources.tables import read_table
+from lightmaps.session import new_work_dir
+from lightmaps.sources.tables import table_path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in whatever storage its path names."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write a table that several steps use to a new work folder and read it back."""
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def metadata_frame(spark: SparkSession, pairs: list[tuple[str, str]]) -> DataFrame:
@@ -41,20 +55,36 @@ def metadata_value(config: DataFrame, parameter: str, cast: str | None = None):
     return v.cast(cast) if cast else v
 
 
+def claim_grid(spark: SparkSession, dst: str, meta: DataFrame) -> None:
+    """Store the grid and run labels that all moments in ``dst`` share; refuse a second grid there."""
+    path = os.path.join(dst, "meta")
+    if not path_exists(spark, os.path.join(path, "_SUCCESS")):
+        meta.write.mode("overwrite").parquet(path)
+        return
+    require_grid(spark, dst, dict(meta.collect()))
+
+
+def require_grid(spark: SparkSession, dst: str, want: dict[str, str]) -> None:
+    """Fail unless the moments in ``dst`` were made on this grid, for this signal."""
+    got = dict(spark.read.parquet(os.path.join(dst, "meta")).collect())
+    for key in [k for k in want if k.startswith("grid_") or k == "signal_type"]:
+        if got.get(key) != want[key]:
+            raise ValueError(f"moments at {dst} were made on another grid ({key}: {got.get(key)} != {want[key]})")
+
+
 def write_moments(moments: DataFrame, meta: DataFrame, dst: str, partition: str = "file_id") -> str:
     """Save partial moments, one output per ``partition`` value, with their metadata.
 
     Moments are clustered by ``partition`` first, so each value's folder gets
-    one file (per-file moments are bounded by sensors x voxels).  Dynamic
-    partition overwrite makes a rerun replace only the partitions it writes, so redoing one file's job replaces that file's output and leaves
-    the others untouched.  The metadata (grid and run settings) is stored
-    beside the moments so a later merge can reject partials made on another grid.
+    one file (per-file moments are bounded by sensors x voxels).  A rerun
+    replaces the outputs of the files that it computes and no others.  Moments
+    of another grid than those already in ``dst`` are refused.
     """
+    claim_grid(moments.sparkSession, dst, meta)
     (moments.repartition(partition).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition)
      .parquet(os.path.join(dst, "moments")))
-    meta.write.mode("overwrite").parquet(os.path.join(dst, "meta"))
     return dst
 
 
@@ -70,7 +100,7 @@ def compact_runs(spark: SparkSession, src: str, dst: str, codec: str = "gzip",
     """
     out = {}
     for name in tables:
-        df = read_table(spark, src, name)
+        df = spark.read.parquet(table_path(src, name))  # all columns, declared or not
         path = os.path.join(dst, f"{name}.parquet")
         (df.sortWithinPartitions("file_id")
          .write.mode("overwrite").option("compression", codec).parquet(path))

@@ -106,17 +106,13 @@ def sensor_catalog(spark: SparkSession, root: str) -> DataFrame:
     return pmts.unionByName(sipms)
 
 
-def sensor_ids(catalog: DataFrame, max_ids: int = 100_000) -> list[int]:
-    """Sorted ids of a sensor catalogue, collected to the driver after a size check.
+def sensor_ids(catalog: DataFrame) -> list[int]:
+    """Sorted ids of a sensor catalogue, for results with a column for each sensor.
 
-    Sensor catalogues describe fixed detector hardware (tens to thousands of
-    channels); the ids become a pushed-down ``IN`` filter and pivot columns.
+    Where sensors are only filtered by, join the catalogue instead.
     """
-    ids = catalog.select("sensor_id").distinct()
-    rows = ids.limit(max_ids + 1).collect()
-    if len(rows) > max_ids:
-        raise ValueError(f"sensor catalogue has more than {max_ids} ids")
-    return sorted(int(r["sensor_id"]) for r in rows if r["sensor_id"] is not None)
+    rows = catalog.select("sensor_id").where("sensor_id IS NOT NULL").distinct().collect()
+    return sorted(int(r["sensor_id"]) for r in rows)
 
 
 class Campaign:

@@ -21,7 +21,7 @@ from lightmaps.operators.moments import merge_moments, partial_moments
 from lightmaps.operators.psf import accumulate, accepted_events, ring_charge, ring_entries, sipm_charges
 from lightmaps.presets import NEXT100_PSF, S2_SPEC, LightTableSpec, PsfSpec
 from lightmaps.schemas import PARTICLES, SNS_RESPONSE
-from lightmaps.sources.tables import Campaign, bounded_broadcast, sensor_ids
+from lightmaps.sources.tables import Campaign, bounded_broadcast, restrict_to_files, sensor_ids
 
 
 def _version(state_dir: str, batch_id: int) -> str:
@@ -58,7 +58,8 @@ def fold_moments_stream(spark: SparkSession, landing: str, root: str, state_dir:
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         responses = batch.join(files, "file_id", "left_semi")
-        samples = pmt_samples(responses, particles, photons, ids, spec.grid, axes)
+        own = restrict_to_files(particles, responses)
+        samples = pmt_samples(responses, own, photons, ids, spec.grid, axes)
         delta = partial_moments(samples, by_file=False)
         if batch_id > 0:
             delta = spark.read.parquet(_version(state_dir, batch_id - 1)).unionByName(delta)
@@ -84,11 +85,10 @@ def stage_psf_stream(spark: SparkSession, landing: str, table: str, root: str, s
     files = bounded_broadcast(camp.run_files().select("file_id"))
     schema = PARTICLES if table == "particles" else SNS_RESPONSE
     sipms = bounded_broadcast(camp.catalog("sipms").select("sensor_id"))
-    sipm_ids = sensor_ids(sipms) if table == "sns_response" else []
 
     def stage(batch: DataFrame, batch_id: int) -> None:
         rows = batch.join(files, "file_id", "left_semi")
-        reduced = accepted_events(rows, spec) if table == "particles" else sipm_charges(rows, sipm_ids, sipms)
+        reduced = accepted_events(rows, spec) if table == "particles" else sipm_charges(rows, sipms)
         out = os.path.join(staging, table, f"batch={batch_id}")
         reduced.write.mode("overwrite").parquet(os.path.join(out, "rows"))
         rows.select("file_id").distinct().write.mode("overwrite").parquet(os.path.join(out, "files"))

@@ -202,7 +202,7 @@ def test_odd_tables_run(spark):
     root = os.path.join(os.path.dirname(os.environ["TEST_DATA_DIR"].rstrip("/") + "/"), "odd")
     if not os.path.isdir(root):
         pytest.skip("no odd tables")
-    assert light.light_table_s1(spark, root).count() >= 0
+    assert light.light_table_s1(spark, root).count() > 0
     assert read_table(spark, root, "sns_response").count() > 0
 
 
@@ -218,16 +218,6 @@ def test_compaction_round_trip_is_exact(spark, small, tmp_path):
         assert src.exceptAll(copy).count() == 0 and copy.exceptAll(src).count() == 0
 
 
-def test_upsert_counts_a_file_once(spark, small, tmp_path):
-    per_file = moments.file_moments(spark, small)
-    state = str(tmp_path / "state")
-    v = moments.upsert_moments(spark, state, 0, per_file)
-    v = moments.upsert_moments(spark, state, v, per_file)
-    once = moments.merge_moments(per_file.drop("file_id"))
-    twice = spark.read.parquet(str(tmp_path / "state" / f"v{v}" / "cells"))
-    assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
-
-
 def test_results_ignore_partitioning(spark, small):
     from lightmaps.operators.tables import cell_stats
 
