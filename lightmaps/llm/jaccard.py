@@ -12,11 +12,17 @@ Documents with equal sets are joined first, at no cost.  Of the others, all that
 the same first document form a group.  Small sketches of the sets show which of its documents can't
 be similar to any other; the texts of the rest are compared exactly.  The links are returned as a
 forest: it connects the same documents as all links do, and has fewer rows than the groups have.
+
+A large group is dealt into pieces that share a few of its documents, the anchors.  Documents linked
+to the main anchors are linked with one another, so across pieces only the others still have to be
+compared.  A group of very many near copies thus costs no more than its size.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
+from itertools import combinations
 from math import comb
 
 import numpy as np
@@ -32,8 +38,8 @@ from lightmaps.sources.tables import bounded_broadcast
 
 #: Words of an n-gram and least similarity in percent, for near duplicates.
 SHINGLE, PERCENT = 5, 80
-#: Documents compared in one piece; larger groups are compared piece against piece.
-GROUP = 500
+#: Documents compared in one piece, and those that all pieces of a larger group share, about.
+GROUP, ANCHORS = 500, 16
 #: Bits of a set's sketch.
 SKETCH = 2048
 
@@ -94,9 +100,9 @@ class Signatures:
         values, out = mix(grams ^ _STEPS[9]), []
         if n <= self.boundary:
             total = values.sum(dtype=np.uint64)
-            out.append(mix(np.array([total + np.uint64(n) * _STEPS[10]])))
-            if n * (100 - self.percent) // 100:
-                out.append(mix(total - values + np.uint64(n - 1) * _STEPS[10]))
+            for left_out in range(n * (100 - self.percent) // 100 + 1):
+                picks = np.array(list(combinations(range(n), left_out)), np.int64)
+                out.append(mix(total - values[picks].sum(1, dtype=np.uint64) + np.uint64(n - left_out) * _STEPS[10]))
         if 100 * n >= self.percent * (self.boundary + 1):
             c = self._class(n)
             for own in [c, c + 1] if 100 * n >= self.percent * self.limits[c + 1] else [c]:
@@ -206,6 +212,68 @@ def linked(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[
     return links
 
 
+def with_anchors(members: DataFrame) -> DataFrame:
+    """Deal groups (hub, doc_id, size) into pieces (one, two); a group's anchors are in all of its pieces."""
+    pieces = F.ceil(F.col("size") / GROUP).cast("int")
+    anchor = (pieces > 1) & (F.pmod(F.xxhash64("doc_id", F.lit("anchor")), F.col("size")) < ANCHORS)
+    own = F.pmod(F.xxhash64("doc_id"), pieces).cast("int")
+    at = F.when(anchor, F.sequence(F.lit(0), pieces - 1)).otherwise(F.array(own))
+    return members.select("hub", F.explode(at).alias("one"), F.lit(0).alias("two"), "doc_id", anchor.alias("anchor"))
+
+
+def across_pieces(members: DataFrame, near: DataFrame) -> DataFrame:
+    """Deal what is left to compare in groups of several pieces: documents not ``near`` the main anchors, with all.
+
+    Pieces of those documents meet each other, and pieces of the near ones, which have negative numbers.
+    """
+    done = near.where("near").select("hub", F.col("u").alias("doc_id")).distinct().withColumn("near", F.lit(True))
+    large = stored(members.where(F.col("size") > GROUP).select("hub", "doc_id").join(done, ["hub", "doc_id"], "left"), "large-groups")
+    pieces = lambda which: F.ceil(F.count_if(which) / GROUP).cast("int")
+    open_ = F.col("near").isNull()
+    large = large.join(large.groupBy("hub").agg(pieces(open_).alias("open"), pieces(~open_).alias("closed")).where("open > 0"), "hub")
+    own = lambda n: F.pmod(F.xxhash64("doc_id"), F.col(n)).cast("int")
+    left = large.where(open_).select("hub", "doc_id", own("open").alias("own"), F.explode(
+        F.sequence(-F.col("closed"), F.col("open") - 1)).alias("other"))
+    left = left.select("hub", F.when(F.col("other") < 0, F.col("own")).otherwise(F.least("own", "other")).alias("one"),
+                       F.when(F.col("other") < 0, F.col("other")).otherwise(F.greatest("own", "other")).alias("two"), "doc_id")
+    right = large.where(~open_).select("hub", F.explode(F.sequence(F.lit(0), F.col("open") - 1)).alias("one"),
+                                       (-1 - own("closed")).alias("two"), "doc_id")
+    return left.union(right).withColumn("anchor", F.lit(False))
+
+
+def compared(docs: DataFrame, members: DataFrame, sketches: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Links (hub, u, v, near) within each piece of ``members``; ``near`` where they lead to the main anchors.
+
+    The main anchors are the most that are linked with one another.  Similar anchors pass the
+    sketches in every piece, so all pieces agree on them.
+    """
+    piece = ["hub", "one", "two"]
+
+    def sift(rows: pa.Table) -> pa.Table:
+        keep = likely(rows["n_shingles"].to_numpy(), rows["sketch"].to_pylist(), percent)
+        return rows.select([*piece, "doc_id", "anchor"]).filter(pa.array(keep))
+
+    members = stored(members.join(sketches, "doc_id").groupBy(*piece).applyInArrow(
+        sift, "hub long, one int, two int, doc_id long, anchor boolean"), "likely-members")
+
+    def compare(rows: pa.Table) -> pa.Table:
+        sets = [s for words in hashed_words(rows["text"], SPACED_WORDS) for s in shingle_sets(words, shingle)]
+        ids, anchors = rows["doc_id"].to_numpy(), np.flatnonzero(rows["anchor"].to_numpy())
+        links, main = linked(ids, sets, percent), None
+        if len(anchors) > 1:
+            roots = Counter(v for _, v in linked(ids[anchors], [sets[k] for k in anchors], percent))
+            if roots:
+                first = min(roots, key=lambda v: (-roots[v], v))
+                main = dict(links).get(first, first)
+                links.append((main, main))
+        return pa.table({"hub": pa.array([rows["hub"][0].as_py()] * len(links), pa.int64()),
+                         "u": pa.array([u for u, _ in links], pa.int64()), "v": pa.array([v for _, v in links], pa.int64()),
+                         "near": pa.array([v == main for _, v in links], pa.bool_())})
+
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(bounded_broadcast(members), "doc_id")
+    return texts.groupBy(*piece).applyInArrow(compare, "hub long, u long, v long, near boolean")
+
+
 def similar_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """Groups of similar documents: (doc_id, n_shingles, component_id).
 
@@ -227,29 +295,12 @@ def similar_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCE
         .where("hub != doc_id").select("hub", "doc_id").distinct()
     )
     lists = stored(lists, "ngram-lists")
-    pieces = lists.groupBy("hub").agg(F.ceil((F.count("*") + 1) / GROUP).cast("int").alias("pieces"))
-    members = lists.join(pieces, "hub").union(pieces.select("hub", F.col("hub").alias("doc_id"), "pieces"))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("pieces")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))
-    members = members.select("hub", "doc_id", own.alias("own"), other.alias("other")).select(
-        "hub", "doc_id", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"))
-    group = ["hub", "one", "two"]
-
-    def sift(rows: pa.Table) -> pa.Table:
-        keep = likely(rows["n_shingles"].to_numpy(), rows["sketch"].to_pylist(), percent)
-        return rows.select([*group, "doc_id"]).filter(pa.array(keep))
-
+    sizes = lists.groupBy("hub").agg((F.count("*") + 1).alias("size"))
+    members = lists.join(sizes, "hub").union(sizes.select("hub", F.col("hub").alias("doc_id"), "size"))
     sketches = distinct.select(F.col("first_id").alias("doc_id"), "n_shingles", "sketch")
-    members = stored(members.join(sketches, "doc_id").groupBy(*group).applyInArrow(
-        sift, "hub long, one int, two int, doc_id long"), "likely-members")
-
-    def compare(rows: pa.Table) -> pa.Table:
-        sets = [s for words in hashed_words(rows["text"], SPACED_WORDS) for s in shingle_sets(words, shingle)]
-        links = linked(rows["doc_id"].to_numpy(), sets, percent)
-        return pa.table({"u": pa.array([u for u, _ in links], pa.int64()), "v": pa.array([v for _, v in links], pa.int64())})
-
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(bounded_broadcast(members), "doc_id")
-    links = texts.groupBy(*group).applyInArrow(compare, "u long, v long")
+    near = stored(compared(docs, with_anchors(members), sketches, shingle, percent), "near-anchors")
+    rest = compared(docs, across_pieces(members, near), sketches, shingle, percent)
+    links = near.select("u", "v").union(rest.select("u", "v"))
     groups = connected_components(links)
     named = distinct.join(groups, distinct.first_id == groups.id, "left").select(
         *key, F.coalesce("component", "first_id").alias("component_id"))

@@ -46,9 +46,10 @@ def made_up(seed, sizes):
     return list(enumerate(docs))
 
 
-@pytest.mark.parametrize("size, percent, group", [(3, 90, 500), (5, 80, 500), (1, 80, 3)])
+@pytest.mark.parametrize("size, percent, group", [(3, 90, 500), (5, 80, 500), (1, 80, 3), (1, 50, 4)])
 def test_groups_equal_all_pairs(spark, odd_documents, monkeypatch, size, percent, group):
     monkeypatch.setattr(jaccard, "GROUP", group)
+    monkeypatch.setattr(jaccard, "ANCHORS", 4)
     if group == 3:  # as where a table is too large to broadcast
         monkeypatch.setattr(jaccard, "bounded_broadcast", lambda df: df.hint("merge"))
     docs = made_up(7, [*range(1, 30), 60, 80, 100, 150, 300, 301])
@@ -57,6 +58,24 @@ def test_groups_equal_all_pairs(spark, odd_documents, monkeypatch, size, percent
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in out} == brute_force(docs, size, percent) and len(out) == len(docs)
 
 
+def test_near_copies_in_many_pieces(spark, monkeypatch):
+    """Two large families that share a passage, and chains that only reach them through other pieces."""
+    monkeypatch.setattr(jaccard, "GROUP", 10)
+    rnd = random.Random(3)
+    shared, docs = [f"s{k}" for k in range(60)], []
+    for family in range(2):
+        base = shared + [f"f{family}w{k}" for k in range(40)]
+        for _ in range(60):
+            text = list(base)
+            for at in rnd.sample(range(100), rnd.choice([1, 2, 5, 9])):
+                text[at] = f"x{rnd.randrange(10**6)}"
+            docs.append(" ".join(text))
+    rnd.shuffle(docs)
+    docs = list(enumerate(docs))
+    out = jaccard.similar_groups(spark.createDataFrame(docs, "doc_id long, text string"), 1, 85).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in out} == brute_force(docs, 1, 85)
+
+
 def test_one_document_of_each_group_stays(spark, odd_documents):
     kept = jaccard.unique_documents(odd_documents.union(odded := odd_documents.withColumn("doc_id", odd_documents.doc_id + 100)))
     texts = [r.text for r in odded.collect()]
