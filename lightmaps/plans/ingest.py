@@ -57,11 +57,8 @@ def _with_copies(df: DataFrame) -> DataFrame:
 
 def _classify(grouped: DataFrame, reason: F.Column) -> DataFrame:
     """Expand grouped rows: the first copy gets ``reason``, the other copies ``repeated_row``."""
-    first = grouped.withColumn("reason", reason).drop("_n")
-    extra = grouped.where(F.col("_n") > 1).withColumn(
-        "_k", F.explode(F.sequence(F.lit(2), F.col("_n")))).drop("_k", "_n").withColumn(
-        "reason", F.lit("repeated_row"))
-    return first.unionByName(extra)
+    copies = grouped.withColumn("reason", reason).withColumn("_k", F.explode(F.sequence(F.lit(1), F.col("_n"))))
+    return copies.withColumn("reason", F.when(F.col("_k") == 1, F.col("reason")).otherwise("repeated_row")).drop("_k", "_n")
 
 
 def validate_campaign(spark: SparkSession, root: str) -> dict[str, DataFrame]:

@@ -7,10 +7,10 @@ partial aggregation before any exchange.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lightmaps.operators.events import EVENT, catalogue_rows, integrate_time, run_params, unique_rows
+from lightmaps.operators.events import EVENT, catalogue_rows, filter_sensors, integrate_time, run_params, unique_rows
 from lightmaps.session import new_work_dir
 from lightmaps.sources.bundles import read_bundle, write_bundle
 from lightmaps.sources.tables import bounded_broadcast, read_table, sensor_catalog, sensor_ids
@@ -126,6 +126,26 @@ def slim_events(spark: SparkSession, root: str, dst: str | None = None) -> DataF
     return read_bundle(spark, dst, "PMT_Response")
 
 
+def pulse_shapes(spark: SparkSession, root: str) -> DataFrame:
+    """Mean light pulse of each PMT in each campaign, and the share of its light that has come by each time bin.
+
+    The mean is over all of the campaign's events with any response, so an event without light in a
+    time bin counts as 0 there.
+    """
+    resp = read_table(spark, root, "sns_response")
+    files = bounded_broadcast(read_table(spark, root, "run_files").select("file_id", "campaign"))
+    events = resp.select(*EVENT).distinct().groupBy("file_id").count().join(files, "file_id").groupBy(
+        "campaign").agg(F.sum("count").alias("events"))
+    ids = sensor_ids(read_table(spark, root, "pmts"))
+    light = filter_sensors(resp, ids).where("charge IS NOT NULL").distinct().join(files, "file_id").groupBy(
+        "campaign", "sensor_id", "time_bin").agg(F.sum("charge").alias("charge"))
+    pmt = Window.partitionBy("campaign", "sensor_id")
+    so_far = F.sum("charge").over(pmt.orderBy("time_bin").rowsBetween(Window.unboundedPreceding, 0))
+    return light.join(events, "campaign").select(
+        "campaign", "sensor_id", "time_bin", (F.col("charge") / F.col("events")).alias("mean_charge"),
+        F.try_divide(so_far.cast("double"), F.sum("charge").over(pmt)).alias("light_so_far"))
+
+
 # Reference SQL (DuckDB, tables registered as views under their names).
 
 _CATALOG = """cat AS (SELECT sensor_id, 'pmt' AS kind, x, y, active FROM pmts
@@ -180,3 +200,13 @@ SLIM_EVENTS_SQL = f"""WITH {_CHARGES},
 v AS (SELECT DISTINCT file_id, event_id, particle_id, initial_x, initial_y, initial_z FROM particles)
 SELECT ch.file_id, ch.sensor_id, ch.event_id, ch.charge, v.initial_x, v.initial_y, v.initial_z
 FROM ch JOIN v USING (file_id, event_id) WHERE ch.sensor_id IN (SELECT sensor_id FROM pmts)"""
+
+PULSE_SHAPES_SQL = """WITH r AS (SELECT DISTINCT s.*, f.campaign FROM sns_response s JOIN run_files f USING (file_id)),
+ev AS (SELECT campaign, count(DISTINCT (file_id, event_id)) AS events FROM r GROUP BY campaign),
+light AS (SELECT campaign, sensor_id, time_bin, sum(charge) AS charge FROM r
+          WHERE charge IS NOT NULL AND sensor_id IN (SELECT sensor_id FROM pmts) GROUP BY ALL)
+SELECT a.campaign, a.sensor_id, a.time_bin, any_value(a.charge) / any_value(events) AS mean_charge,
+       CASE WHEN sum(b.charge) <> 0 THEN sum(CASE WHEN b.time_bin <= a.time_bin THEN b.charge ELSE 0 END) / sum(b.charge)
+       END AS light_so_far
+FROM light a JOIN light b USING (campaign, sensor_id) JOIN ev USING (campaign)
+GROUP BY a.campaign, a.sensor_id, a.time_bin"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same, duckdb_result
-from lightmaps.plans import ingest, light, moments, products, psf, responses, runs
+from lightmaps.plans import ingest, light, moments, predictions, products, psf, release, responses, runs
 
 CASES = [
     ("light_table_s1", light.light_table_s1, light.LIGHT_TABLE_S1_SQL),
@@ -83,6 +83,11 @@ AUDITS = [
     ("response_hist2d", products.response_hist2d, products.RESPONSE_HIST2D_SQL),
     ("point_source_table", products.point_source_table, products.POINT_SOURCE_TABLE_SQL),
     ("point_source_error_table", products.point_source_error_table, products.POINT_SOURCE_ERROR_TABLE_SQL),
+    ("pulse_shapes", responses.pulse_shapes, responses.PULSE_SHAPES_SQL),
+    ("expected_hit_light", predictions.expected_hit_light, predictions.EXPECTED_HIT_LIGHT_SQL),
+    ("point_source_closure", predictions.point_source_closure, predictions.POINT_SOURCE_CLOSURE_SQL),
+    ("missing_job_ranges", release.missing_job_ranges, release.MISSING_JOB_RANGES_SQL),
+    ("release_campaign", release.release_campaign, release.RELEASE_CAMPAIGN_SQL),
 ]
 
 
