@@ -32,6 +32,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lightmaps.llm.components import connected_components
+from lightmaps.llm.sampling import bounded_sample
 from lightmaps.llm.storage import stored
 from lightmaps.llm.words import SPACED_WORDS, Words, hashed_words, mix
 from lightmaps.sources.tables import bounded_broadcast
@@ -40,6 +41,8 @@ from lightmaps.sources.tables import bounded_broadcast
 SHINGLE, PERCENT = 5, 80
 #: Documents compared in one piece, and those that all pieces of a larger group share, about.
 GROUP, ANCHORS = 500, 16
+#: Documents sampled to find the longest inverted lists, and how many of them such a list holds at least.
+SAMPLE_DOCUMENTS, FREQUENT = 10_000, 20
 #: Bits of a set's sketch.
 SKETCH = 2048
 
@@ -212,6 +215,27 @@ def linked(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[
     return links
 
 
+def inverted_lists(docs: DataFrame, copies: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """(hub, doc_id) of each document and one chosen document, the hub, of every list it is in.
+
+    ``copies`` (doc_id, hash_1) are left out.  A list's hub is its first document.  A list that holds
+    a good part of all documents would be one task's work, so such lists are found in a sample
+    first: they take their hub from there, and their rows are dealt out evenly.
+    """
+    copies = bounded_broadcast(copies)
+
+    def signed(some: DataFrame) -> DataFrame:
+        return document_signatures(some, shingle, percent).join(copies, ["doc_id", "hash_1"], "left_anti").select(
+            F.explode("signatures").alias("signature"), "doc_id")
+
+    long = stored(signed(bounded_sample(docs, SAMPLE_DOCUMENTS)).groupBy("signature").agg(
+        F.min("doc_id").alias("known"), F.count("*").alias("n")).where(F.col("n") >= FREQUENT).drop("n"), "long-lists")
+    spread = F.when(F.col("known").isNull(), F.col("signature")).otherwise(F.xxhash64("doc_id"))
+    first = F.min("doc_id").over(Window.partitionBy("signature"))
+    return (signed(docs).join(bounded_broadcast(long), "signature", "left").select(spread.alias("signature"), "doc_id", "known")
+            .withColumn("hub", F.coalesce("known", first)).where("hub != doc_id").select("hub", "doc_id").distinct())
+
+
 def with_anchors(members: DataFrame) -> DataFrame:
     """Deal groups (hub, doc_id, size) into pieces (one, two); a group's anchors are in all of its pieces."""
     pieces = F.ceil(F.col("size") / GROUP).cast("int")
@@ -230,7 +254,8 @@ def across_pieces(members: DataFrame, near: DataFrame) -> DataFrame:
     large = stored(members.where(F.col("size") > GROUP).select("hub", "doc_id").join(done, ["hub", "doc_id"], "left"), "large-groups")
     pieces = lambda which: F.ceil(F.count_if(which) / GROUP).cast("int")
     open_ = F.col("near").isNull()
-    large = large.join(large.groupBy("hub").agg(pieces(open_).alias("open"), pieces(~open_).alias("closed")).where("open > 0"), "hub")
+    counts = large.groupBy("hub").agg(pieces(open_).alias("open"), pieces(~open_).alias("closed")).where("open > 0")
+    large = large.join(bounded_broadcast(stored(counts, "open-pieces")), "hub")
     own = lambda n: F.pmod(F.xxhash64("doc_id"), F.col(n)).cast("int")
     left = large.where(open_).select("hub", "doc_id", own("open").alias("own"), F.explode(
         F.sequence(-F.col("closed"), F.col("open") - 1)).alias("other"))
@@ -288,15 +313,10 @@ def similar_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCE
     distinct = stored(sets.where("n_shingles > 0").groupBy(*key).agg(
         F.min("doc_id").alias("first_id"), F.first("sketch").alias("sketch")), "distinct-sets")
     copies = stored(sets.join(distinct, key).where("doc_id != first_id").select("doc_id", "hash_1").distinct(), "copies")
-    lists = (
-        document_signatures(docs, shingle, percent).join(bounded_broadcast(copies), ["doc_id", "hash_1"], "left_anti")
-        .select(F.explode("signatures").alias("signature"), "doc_id")
-        .withColumn("hub", F.min("doc_id").over(Window.partitionBy("signature")))
-        .where("hub != doc_id").select("hub", "doc_id").distinct()
-    )
-    lists = stored(lists, "ngram-lists")
-    sizes = lists.groupBy("hub").agg((F.count("*") + 1).alias("size"))
-    members = lists.join(sizes, "hub").union(sizes.select("hub", F.col("hub").alias("doc_id"), "size"))
+    lists = stored(inverted_lists(docs, copies, shingle, percent), "ngram-lists")
+    sizes = lists.groupBy("hub").agg((F.count("*") + 1).alias("size")).where(F.col("size") > GROUP)
+    members = lists.union(lists.select("hub", "hub").distinct()).join(
+        bounded_broadcast(stored(sizes, "group-sizes")), "hub", "left").withColumn("size", F.coalesce("size", F.lit(1)))
     sketches = distinct.select(F.col("first_id").alias("doc_id"), "n_shingles", "sketch")
     near = stored(compared(docs, with_anchors(members), sketches, shingle, percent), "near-anchors")
     rest = compared(docs, across_pieces(members, near), sketches, shingle, percent)

@@ -58,9 +58,12 @@ def test_groups_equal_all_pairs(spark, odd_documents, monkeypatch, size, percent
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in out} == brute_force(docs, size, percent) and len(out) == len(docs)
 
 
-def test_near_copies_in_many_pieces(spark, monkeypatch):
+@pytest.mark.parametrize("sample", [40, 10_000])
+def test_near_copies_in_many_pieces(spark, monkeypatch, sample):
     """Two large families that share a passage, and chains that only reach them through other pieces."""
     monkeypatch.setattr(jaccard, "GROUP", 10)
+    monkeypatch.setattr(jaccard, "SAMPLE_DOCUMENTS", sample)
+    monkeypatch.setattr(jaccard, "FREQUENT", 5)
     rnd = random.Random(3)
     shared, docs = [f"s{k}" for k in range(60)], []
     for family in range(2):
