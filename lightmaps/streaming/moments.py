@@ -102,7 +102,15 @@ def _staged(spark: SparkSession, staging: str, table: str, part: str) -> DataFra
     base = os.path.join(staging, table)
     if not _exists(spark, base):
         return None
-    return spark.read.option("basePath", base).parquet(os.path.join(base, "batch=*", part)).drop("batch")
+    return spark.read.option("basePath", base).parquet(os.path.join(base, "batch=*", part))
+
+
+def _staged_rows(spark: SparkSession, staging: str, table: str, files: DataFrame) -> DataFrame:
+    """The staged rows of ``files``; only the micro-batches that held one of them are read."""
+    held = _staged(spark, staging, table, "files").join(files, "file_id", "left_semi").select("batch").distinct()
+    batches = [r.batch for r in held.collect()]
+    rows = _staged(spark, staging, table, "rows").where(F.col("batch").isin(batches)).drop("batch")
+    return rows.join(files, "file_id", "left_semi")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -120,20 +128,18 @@ def fold_ready_psf_files(spark: SparkSession, root: str, staging: str, state_dir
     is applied once, whatever the batch boundaries.  Returns the dense
     accumulators ``z_slice, dist_xy, charge, entries``.
     """
-    events = _staged(spark, staging, "particles", "rows")
-    charges = _staged(spark, staging, "sns_response", "rows")
     ev_files = _staged(spark, staging, "particles", "files")
     ch_files = _staged(spark, staging, "sns_response", "files")
     latest = os.path.join(state_dir, "_latest")
     version = spark.read.parquet(latest).first()["batch"] if _exists(spark, latest) else -1
     prev = _version(state_dir, version) if version >= 0 else None
-    if events is not None and charges is not None:
-        ready = ev_files.distinct().join(ch_files.distinct(), "file_id")
+    if ev_files is not None and ch_files is not None:
+        ready = ev_files.select("file_id").distinct().join(ch_files.select("file_id").distinct(), "file_id")
         if prev is not None:
             ready = ready.join(spark.read.parquet(os.path.join(prev, "applied")), "file_id", "left_anti")
         ready = bounded_broadcast(ready)
-        ev = events.join(ready, "file_id", "left_semi")
-        ch = charges.join(ready, "file_id", "left_semi")
+        ev = _staged_rows(spark, staging, "particles", ready)
+        ch = _staged_rows(spark, staging, "sns_response", ready)
         sipms = bounded_broadcast(Campaign(spark, root, "TPC_PSF").catalog("sipms").select("sensor_id", "x", "y"))
         c = ring_charge(ev, ch, sipms, spec).withColumn("entries", F.lit(0).cast("long"))
         e = ring_entries(ev, sipms, spec).withColumn("charge", F.lit(0).cast("long"))
