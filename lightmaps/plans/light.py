@@ -23,7 +23,7 @@ from lightmaps.operators.events import (
 )
 from lightmaps.operators.tables import cell_stats, observed_sensors, voxel_distinct, wide_table
 from lightmaps.plans import reference_sql as rs
-from lightmaps.presets import S1_SPEC, S2_SPEC, LightTableSpec
+from lightmaps.presets import NEW_S1_SPEC, NEW_S2_SPEC, S1_SPEC, S2_SPEC, LightTableSpec
 from lightmaps.sources.bundles import stored
 from lightmaps.sources.tables import Campaign, sensor_ids
 
@@ -98,6 +98,16 @@ def error_table_s2(spark: SparkSession, root: str) -> DataFrame:
     return light_table(spark, root, S2_SPEC, ("x", "y"), value="err")
 
 
+def light_table_s1_new(spark: SparkSession, root: str) -> DataFrame:
+    """S1 light table on the grid of the NEW detector, which covers the inner 210 mm and 525 mm of drift."""
+    return light_table(spark, root, NEW_S1_SPEC, ("x", "y", "z"))
+
+
+def light_table_s2_new(spark: SparkSession, root: str) -> DataFrame:
+    """S2 light table of the NEW detector over (x, y); its one z bin only drops events outside the gap."""
+    return light_table(spark, root, NEW_S2_SPEC, ("x", "y"), required=("x", "y", "z"))
+
+
 def normalised_pmt_samples(spark: SparkSession, root: str) -> DataFrame:
     """S1 samples in long form: ``file_id, event_id, sensor_id, q, x, y, z`` (voxel centres)."""
     samples, _ = campaign_samples(spark, root, S1_SPEC, ("x", "y", "z"))
@@ -187,6 +197,8 @@ LIGHT_TABLE_S1_SQL = _wide_sql(S1_SPEC, ("x", "y", "z"), _MEAN)
 ERROR_TABLE_S1_SQL = _wide_sql(S1_SPEC, ("x", "y", "z"), _ERR)
 LIGHT_TABLE_S2_SQL = _wide_sql(S2_SPEC, ("x", "y"), _MEAN)
 LIGHT_TABLE_S2_GATED_SQL = _wide_sql(S2_SPEC, ("x", "y"), _MEAN, ("x", "y", "z"))
+LIGHT_TABLE_S1_NEW_SQL = _wide_sql(NEW_S1_SPEC, ("x", "y", "z"), _MEAN)
+LIGHT_TABLE_S2_NEW_SQL = _wide_sql(NEW_S2_SPEC, ("x", "y"), _MEAN, ("x", "y", "z"))
 ERROR_TABLE_S2_SQL = _wide_sql(S2_SPEC, ("x", "y"), _ERR)
 ERROR_TABLE_S2_GATED_SQL = _wide_sql(S2_SPEC, ("x", "y", "z"), _ERR)
 

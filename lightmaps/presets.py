@@ -155,3 +155,5 @@ class LightTableSpec:
 
 S1_SPEC = LightTableSpec("S1", "TPC_S1_LT", NEXT100_S1)
 S2_SPEC = LightTableSpec("S2", "TPC_S2_LT", NEXT100_S2)
+NEW_S1_SPEC = LightTableSpec("S1", "TPC_S1_LT", NEW_S1, NEW)
+NEW_S2_SPEC = LightTableSpec("S2", "TPC_S2_LT", NEW_S2, NEW)

@@ -12,6 +12,8 @@ CASES = [
     ("error_table_s1", light.error_table_s1, light.ERROR_TABLE_S1_SQL),
     ("light_table_s2", light.light_table_s2, light.LIGHT_TABLE_S2_SQL),
     ("light_table_s2_gated", light.light_table_s2_gated, light.LIGHT_TABLE_S2_GATED_SQL),
+    ("light_table_s1_new", light.light_table_s1_new, light.LIGHT_TABLE_S1_NEW_SQL),
+    ("light_table_s2_new", light.light_table_s2_new, light.LIGHT_TABLE_S2_NEW_SQL),
     ("error_table_s2", light.error_table_s2, light.ERROR_TABLE_S2_SQL),
     ("error_table_s2_gated", light.error_table_s2_gated, light.ERROR_TABLE_S2_GATED_SQL),
     ("normalised_pmt_samples", light.normalised_pmt_samples, light.NORMALISED_PMT_SAMPLES_SQL),

@@ -10,6 +10,7 @@ from campaigns import particle, response, run_file, sensor, settings, write_camp
 from lightmaps.operators.events import integrate_time
 from lightmaps.plans import light, moments, products, psf
 from lightmaps.presets import Axis, Grid, LightTableSpec
+from lightmaps.schemas import TABLES
 from lightmaps.sources.bundles import compact_runs, read_bundle
 from lightmaps.sources.tables import read_table
 from test_fixtures import S1, S2, SMALL_PSF, by_key, close, light_case, psf_case
@@ -131,3 +132,16 @@ def test_responses_are_shuffled_once_by_event(spark, small):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert plan.count("Exchange hashpartitioning") == 2  # one for the responses, one for the particles
+
+
+def test_a_campaign_with_one_folder_per_run_file(spark, tmp_path):
+    root = light_case(spark, "TPC_S1_LT")
+    for name, schema in TABLES.items():
+        table = read_table(spark, root, name)
+        for run in (1, 2):
+            if "file_id" in schema.fieldNames():
+                table.where(table.file_id == run).write.parquet(str(tmp_path / f"run-{run}" / f"{name}.parquet"))
+        if "file_id" not in schema.fieldNames():
+            table.write.parquet(str(tmp_path / "run-1" / f"{name}.parquet"))
+    whole, parts = (by_key(light.light_table(spark, at, S1, ("x", "y", "z")), ["x", "y", "z"]) for at in (root, str(tmp_path / "*")))
+    assert whole == parts and len(parts) == 3
