@@ -129,7 +129,8 @@ class ItemAutomaton:
         joined[words.bounds] = False
         begins = np.flatnonzero(~joined[:n])
         sizes = np.diff(np.r_[begins, n])
-        keep = (sizes >= self.least) & self.known(words.hashes[begins])
+        # A longer stretch may begin with a word of no item, as pairs can share a place in the table.
+        keep = (sizes >= self.least) & ((sizes > 1) | self.known(words.hashes[begins]))
         found: dict[int, tuple[list[np.ndarray], set[int]]] = {}
         for begin, size in zip(begins[keep].tolist(), sizes[keep].tolist()):
             seq = words.hashes[begin : begin + size].tolist()

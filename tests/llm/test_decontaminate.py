@@ -6,7 +6,10 @@ import hashlib
 import random
 import re
 
-from lightmaps.llm.decontaminate import contamination_report, find_passages, remove_passages
+import pyarrow as pa
+
+from lightmaps.llm.decontaminate import ItemAutomaton, contamination_report, find_passages, remove_passages
+from lightmaps.llm.words import ALNUM_WORDS, hashed_words, word_hashes
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -47,6 +50,14 @@ def test_report_equals_brute_force(spark, write_tables, odd_documents):
     assert got == {i: brute_force(t, items) for i, t in docs}
 
 
+def test_passage_after_a_pair_that_collides():
+    item = "one two three four five six seven eight nine ten"
+    automaton = ItemAutomaton([(7, word_hashes(item, ALNUM_WORDS))], 10)
+    automaton.paired.table[:] = True
+    (words,) = hashed_words(pa.array(["nothing here", f"elsewhere {item} again", item]), ALNUM_WORDS)
+    assert [(text, hit.tolist(), items) for text, hit, items in automaton.hits(words)] == [(1, [*range(1, 11)], {7}), (2, [*range(10)], {7})]
+
+
 def test_removed_passages_are_gone_and_clean_texts_stay(spark, odd_documents):
     item = "one two three four five six seven eight nine ten eleven twelve"
     items = spark.createDataFrame([(1, item)], "item_id long, text string")
