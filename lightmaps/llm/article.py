@@ -4,7 +4,8 @@ Every element gets a density: its characters for each tag in it, adjusted for li
 counts against it.  An element's density sum adds up those of its children, and the element with the
 largest sum lies in the article.  The lowest density on the way from it to the page's body is the
 threshold: the article is the highest element on that way that still lies above it.  Elements that by
-their nature hold no article, such as menus, adverts and forms, are left out before.
+their nature hold no article, such as menus, adverts and forms, are left out before, unless they wrap
+the page's text.
 """
 
 from __future__ import annotations
@@ -28,12 +29,16 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q ruby s samp small span "
     "strike strong sub sup time tt u var wbr".split())
 #: Elements that are no part of an article.
-ASIDE = RAW | frozenset("aside button canvas dialog footer form head header menu nav noscript object select svg template".split())
+CONTROLS = RAW | frozenset("button canvas object select svg template".split())
+#: Elements that are no part of an article either, but may wrap one.
+ASIDE = frozenset("aside dialog footer form head header menu nav".split())
 #: Words in an element's class, id or role that say the same.
 ASIDE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
     "cookie cookies disqus footer menu modal nav navbar navigation newsletter notice popup promo related search share "
     "sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+#: How many times the text outside such elements one of them must hold to count as the page's wrapper.
+WRAPS = 3
 #: Elements that hold one article, heading and all.
 ARTICLE = frozenset(("article", "main"))
 #: A start tag of the first kind ends an open element of the second kinds.
@@ -43,13 +48,15 @@ CLOSED = frozenset("article body dl html ol section table td th ul".split())
 
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*'|["'])*?)>""", re.S)
 NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+#: Names like has-sidebar and no-comments, of elements that are beside such a part and not one.
+BESIDE = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_]+[a-z]+")
 
 
 class Page:
     """The element tree in document order: element k's descendants are k + 1 .. end[k] - 1."""
 
     def __init__(self, source: str) -> None:
-        self.tag, self.parent, self.end, self.aside = ["html"], [-1], [0], [False]
+        self.tag, self.parent, self.end, marked = ["html"], [-1], [0], [False]
         #: Element and text, in page order; a space where a block or a line begins or ends.
         self.text: list[tuple[int, str]] = []
         self.open: Counter[str] = Counter()
@@ -72,8 +79,8 @@ class Page:
                 self.tag.append(name)
                 self.parent.append(stack[-1])
                 self.end.append(k + 1)
-                named = {w for value in NAMED.findall(found[3]) for w in re.findall("[a-z]+", value.lower())} if found[3] else ()
-                self.aside.append(self.aside[stack[-1]] or name in ASIDE or name != "body" and not ASIDE_WORDS.isdisjoint(named))
+                named = {w for value in NAMED.findall(found[3]) for w in re.findall("[a-z]+", BESIDE.sub(" ", value.lower()))} if found[3] else ()
+                marked.append(name in ASIDE or name != "body" and not ASIDE_WORDS.isdisjoint(named))
                 if name in RAW:
                     end = re.compile(rf"</{re.escape(name)}\s*>|\Z", re.I).search(source, at)
                     at = end.end()
@@ -84,6 +91,47 @@ class Page:
             self.text.append((stack[-1], source[at:]))
         self._close(stack, ("html",), ())
         self.end[0] = len(self.tag)
+        self._unwrap(marked)
+        self.aside = [False]
+        for k in range(1, len(self.tag)):
+            self.aside.append(self.aside[self.parent[k]] or marked[k] or self.tag[k] in CONTROLS)
+
+    def _unwrap(self, marked: list[bool]) -> None:
+        """Take the marks off elements that wrap the page's text instead of standing beside it.
+
+        Text counts for the innermost marked element around it, so long threads of single comments
+        don't look like a page.  Links and controls don't count.
+        """
+        if not any(marked):
+            return
+        n = len(self.tag)
+        mark, article, skip = [0] * n, [0] * n, [False] * n
+        for k in range(1, n):
+            up = self.parent[k]
+            skip[k] = skip[up] or self.tag[k] == "a" or self.tag[k] in CONTROLS
+            mark[k] = k if marked[k] else mark[up]
+            article[k] = 0 if marked[k] else k if self.tag[k] in ARTICLE else article[up]
+        held, written = Counter({0: 0}), Counter()
+        for k, text in self.text:
+            if not skip[k] and (size := len("".join(text.split()))):
+                held[mark[k]] += size
+                if article[k]:
+                    written[article[k]] += size
+        outside = held[0]
+        for sizes, times in (written, 1), (held, WRAPS):
+            if not sizes:
+                continue
+            inner = max(sizes, key=lambda k: (sizes[k], -k))
+            around, k = [], mark[inner]
+            while k:
+                around.append(k)
+                k = mark[self.parent[k]]
+            for k in reversed(around):
+                if marked[k]:
+                    if sizes[inner] <= times * outside:
+                        break
+                    marked[k] = False
+                    outside += held[k]
 
     def _close(self, stack: list[int], names: tuple[str, ...], barriers: Iterable[str]) -> None:
         """End the innermost open element of these names, and all in it, unless a barrier is in between."""

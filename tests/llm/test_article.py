@@ -25,6 +25,20 @@ def test_main_text(source, text):
     assert main_text(source) == text
 
 
+@pytest.mark.parametrize("wrapper", [
+    "form id=aspnetForm", "div class='content has-sidebar'", "div class=no-sidebar", "div class=with-comments", "div class='page sidebar-left'", "header"])
+@pytest.mark.parametrize("inner", ["div", "article", "main"])
+def test_marked_wrappers_of_the_page(wrapper, inner):
+    page = (f"<body><nav><a href=/>Home</a></nav><{wrapper}><div class=sidebar>Side</div><{inner}><p>{LONG}</p><p>{LONG}</p></{inner}>"
+            f"<div class=comments><p>{LONG}</p></div></{wrapper.split()[0]}><footer>Foot</footer></body>")
+    assert main_text(page) == f"{LONG} {LONG}"
+
+
+def test_long_comments_are_no_wrapper():
+    thread = f"<div class=comments>{f'<div class=comment><p>{LONG}</p></div>' * 20}</div>"
+    assert main_text(f"<body><div><p>{LONG}</p><p>{LONG}</p></div>{thread}</body>") == f"{LONG} {LONG}"
+
+
 def test_deep_nesting():
     assert main_text("<div>" * 20_000 + "deep") == "deep"
 
