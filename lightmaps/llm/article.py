@@ -3,7 +3,8 @@
 Every element gets a density: its characters for each tag in it, adjusted for links, whose text
 counts against it.  An element's density sum adds up those of its children, and the element with the
 largest sum lies in the article.  The lowest density on the way from it to the page's body is the
-threshold: the article is the highest element on that way that still lies above it.  Elements that by
+threshold: the article is the highest element on that way that still lies above it.  Where an article
+is split, the other elements written like that one belong to it too.  Elements that by
 their nature hold no article, such as menus, adverts and forms, are left out before, unless they wrap
 the page's text.
 """
@@ -39,6 +40,8 @@ ASIDE_WORDS = frozenset(
     "sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
 #: How many times the text outside such elements one of them must hold to count as the page's wrapper.
 WRAPS = 3
+#: Share of the article's characters for each tag from which on another element is a part of it.
+ALIKE = 0.25
 #: Elements that hold one article, heading and all.
 ARTICLE = frozenset(("article", "main"))
 #: A start tag of the first kind ends an open element of the second kinds.
@@ -173,6 +176,7 @@ class Page:
                 linked[up] += linked[k]
                 tags[up] += tags[k] + 1
                 links[up] += links[k] + (self.tag[k] == "a")
+        self.chars, self.linked, self.tags = chars, linked, tags
         share = linked[0] / max(1, chars[0])
         out = []
         for c, lc, t, lt in zip(chars, linked, tags, links):
@@ -182,7 +186,7 @@ class Page:
         return out
 
     def article(self) -> int:
-        """The element that holds the main text."""
+        """The element that holds the main text, or the largest part of it."""
         density = self.densities()
         total = [0.0] * len(density)
         for k in range(1, len(density)):
@@ -192,17 +196,48 @@ class Page:
         way = [best]
         while self.parent[way[-1]] > 0 and self.tag[way[-1]] != "body":
             way.append(self.parent[way[-1]])
-        for k in way:
-            if self.tag[k] in ARTICLE:
-                return k
+        # Articles in an article, such as quoted ones, are part of it; a main element may hold several.
+        for name in ("article", "main"):
+            if found := [k for k in way if self.tag[k] == name]:
+                return found[-1]
         threshold = min(density[k] for k in way)
         return next(k for k in reversed(way) if density[k] > threshold or k == best)
 
+    def parts(self) -> list[bool]:
+        """For each element, whether its own text is part of the article."""
+        top = self.article()
+        n = len(self.tag)
+        plain = [c - lc for c, lc in zip(self.chars, self.linked)]
+        least = ALIKE * plain[top] / max(1, self.tags[top])
+        kept, k = [], 1 if top else 0
+        while k < n:
+            holds = k < top < self.end[k]
+            fits = self.tag[k] == self.tag[top] if self.tag[top] in ARTICLE else self.tag[k] not in INLINE
+            if k == top or fits and not holds and not self.aside[k] and plain[k] > self.linked[k] and plain[k] >= least * max(1, self.tags[k]):
+                kept.append(k)
+                k = self.end[k]
+            else:
+                k = self.end[k] if self.aside[k] else k + 1
+        inside = [False] * n
+        for k in kept:
+            inside[k : self.end[k]] = [True] * (self.end[k] - k)
+        if self.tag[top] not in ARTICLE:
+            # Headings and short lines between two parts in the same element belong to the article.
+            last: dict[int, int] = {}
+            for k in kept:
+                at = last.get(self.parent[k], k)
+                while at < k:
+                    if plain[at] > self.linked[at]:
+                        inside[at : self.end[at]] = [True] * (self.end[at] - at)
+                    at = self.end[at]
+                last[self.parent[k]] = self.end[k]
+        return inside
+
     def main_text(self) -> str:
         """The article's text: white space in a block becomes one space, and so do the blocks' ends."""
-        top = self.article()
-        own = range(top, self.end[top])
-        return " ".join("".join(html.unescape(text) for k, text in self.text if k in own and not self.aside[k]).split())
+        inside = self.parts()
+        # What stands between two parts leaves a space.
+        return " ".join("".join(html.unescape(text) if inside[k] and not self.aside[k] else " " * (not inside[k]) for k, text in self.text).split())
 
 
 def main_text(source: str | None) -> str:

@@ -39,6 +39,26 @@ def test_long_comments_are_no_wrapper():
     assert main_text(f"<body><div><p>{LONG}</p><p>{LONG}</p></div>{thread}</body>") == f"{LONG} {LONG}"
 
 
+def paragraphs(*numbers):
+    return "".join(f"<p>{n} {LONG * 5}</p>" for n in numbers)
+
+
+@pytest.mark.parametrize("page, text", [
+    (f"<div>{paragraphs(*range(5))}</div><div class=ad>Buy</div><div>{paragraphs(*range(5, 9))}</div>", range(9)),
+    (f"<div>{paragraphs(0)}</div><p><a href=/>Buy this now</a></p><div>{paragraphs(*range(1, 6))}</div><div>(c) Us</div>", range(6)),
+    (f"<main><article>{paragraphs(*range(5))}</article><ul><li><a href=/>More</a></ul><article>{paragraphs(5, 6)}</article></main>", range(7)),
+    (f"<article>{paragraphs(*range(5))}</article><div>Tags</div><article>{paragraphs(5, 6)}</article>", range(7)),
+    (f"<article>{paragraphs(0, 1)}<article>{paragraphs(2, 3, 4)}</article>{paragraphs(5)}</article>", range(6)),
+])
+def test_split_articles(page, text):
+    assert main_text(f"<body><div><a href=/>Home</a></div>{page}</body>") == " ".join(f"{n} {LONG * 5}" for n in text)
+
+
+def test_short_lines_between_the_parts():
+    page = f"<body><div>{paragraphs(*range(5))}</div><h2>Next</h2><div>{paragraphs(5, 6)}</div></body>"
+    assert f"{LONG} Next 5 " in main_text(page)
+
+
 def test_deep_nesting():
     assert main_text("<div>" * 20_000 + "deep") == "deep"
 
