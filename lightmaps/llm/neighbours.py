@@ -133,6 +133,8 @@ def matrix(column: pa.Array) -> np.ndarray:
 
 def nearest(queries: pa.Table, others: pa.Table, k: int) -> pa.Table:
     """Each query's k nearest of the others, ties to the smaller vec_id; a vector isn't its own neighbour."""
+    if not (queries.num_rows and others.num_rows):  # a part without vectors, or one that no query visits
+        return pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
     q, x = matrix(queries["embedding"].combine_chunks()), matrix(others["embedding"].combine_chunks())
     ids, names = others["vec_id"].to_numpy(), queries["vec_id"].to_numpy()
     out: tuple[list, list, list] = ([], [], [])

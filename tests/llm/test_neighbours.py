@@ -47,3 +47,25 @@ def test_recall_with_learned_parts(spark):
     near[np.arange(300), np.arange(0, 6000, 20)] = -np.inf
     true = {(20 * q, int(i)) for q, row in enumerate(np.argsort(-near, 1)[:, :20]) for i in row}
     assert len(rows) == 6000 and len(true & {(r.query_id, r.vec_id) for r in rows}) >= 0.9 * len(true)
+
+
+def test_many_equal_vectors_leave_parts_empty(spark):
+    rnd = np.random.default_rng(5)
+    x = rnd.normal(size=(6000, 8))
+    x[::3] = x[0]
+    router = neighbours.learn(x, len(x))
+    assert router.visits > 1 and len(np.unique(router.scores(x).argmax(1))) < len(router.layers[3])
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(x.tolist())], "vec_id long, embedding array<double>")
+    rows = neighbours.nearest_neighbours(df, df.where("vec_id % 20 = 0"), 20).collect()
+    assert len(rows) == 300 * 20
+
+
+def test_parts_without_queries(spark):
+    rnd = np.random.default_rng(5)
+    centres = 5 * rnd.normal(size=(8, 8))
+    x = centres[np.arange(4000) % 8] + 0.1 * rnd.normal(size=(4000, 8))
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(x.tolist())], "vec_id long, embedding array<double>")
+    rows = neighbours.nearest_neighbours(df, df.where("vec_id = 8"), 20).collect()
+    near = x @ x[8]
+    near[8] = -np.inf
+    assert {r.vec_id for r in rows} == set(np.argsort(-near)[:20].tolist())
