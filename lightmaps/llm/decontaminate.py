@@ -143,21 +143,30 @@ class ItemAutomaton:
             yield text, np.unique(np.concatenate(spans)), items
 
 
-def cleaned(text: str, automaton: ItemAutomaton) -> str:
+def hit_words(words: Words, parts: list[ItemAutomaton]) -> dict[int, np.ndarray]:
+    """For each text of a slice that holds a passage of any part: its hit words."""
+    found: dict[int, list[np.ndarray]] = {}
+    for automaton in parts:
+        for text, hit, _ in automaton.hits(words):
+            found.setdefault(text, []).append(hit)
+    return {text: np.unique(np.concatenate(hits)) for text, hits in found.items()}
+
+
+def cleaned(text: str, parts: list[ItemAutomaton]) -> str:
     """The text without its benchmark passages, each replaced by a line break."""
     while True:
         drop: list[tuple[int, int]] = []
         for words in hashed_words(pa.array([text]), ALNUM_WORDS):
-            for _, hit, _ in automaton.hits(words):
+            for hit in hit_words(words, parts).values():
                 for run in np.split(hit, np.flatnonzero(np.diff(hit) > 1) + 1):
                     drop.append((int(words.starts[run[0]]), int(words.ends[run[-1]])))
         if not drop:
             return text
-        raw, parts, at = text.encode(), [], 0
+        raw, kept, at = text.encode(), [], 0
         for begin, end in drop:
-            parts.append(raw[at:begin].decode())
+            kept.append(raw[at:begin].decode())
             at = end
-        text = "\n".join([*parts, raw[at:].decode()])
+        text = "\n".join([*kept, raw[at:].decode()])
 
 
 def automata(items: DataFrame, window: int = WINDOW, part_words: int = PART_WORDS) -> Iterator[ItemAutomaton]:
@@ -215,27 +224,28 @@ def remove_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW,
     """
     spark, columns = docs.sparkSession, docs.columns
     text_at = columns.index("text")
-    for automaton in automata(items, window):
-        shared = spark.sparkContext.broadcast(automaton)
-
-        def scan(batches: Iterable[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                keep, changed = np.ones(batch.num_rows, bool), {}
-                for words in hashed_words(batch.column(text_at), ALNUM_WORDS):
-                    for text, hit, _ in shared.value.hits(words):
-                        k = words.first + text
-                        if len(hit) > max_coverage * (words.bounds[text + 1] - words.bounds[text]):
-                            keep[k] = False
-                        else:
-                            changed[k] = cleaned(batch.column(text_at)[k].as_py(), shared.value)
-                if changed:
-                    texts = batch.column(text_at).to_pylist()
-                    for k, text in changed.items():
-                        texts[k] = text
-                    batch = batch.set_column(text_at, batch.schema.field(text_at), pa.array(texts, batch.schema.field(text_at).type))
-                yield batch.filter(pa.array(keep))
-
-        docs = docs.mapInArrow(scan, docs.schema)
+    # All parts are scanned together: they share the limit, and a cut can join the halves of another part's passage.
+    shared = [spark.sparkContext.broadcast(automaton) for automaton in automata(items, window)]
+
+    def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [part.value for part in shared]
+        for batch in batches:
+            keep, changed = np.ones(batch.num_rows, bool), {}
+            for words in hashed_words(batch.column(text_at), ALNUM_WORDS):
+                for text, hit in hit_words(words, parts).items():
+                    k = words.first + text
+                    if len(hit) > max_coverage * (words.bounds[text + 1] - words.bounds[text]):
+                        keep[k] = False
+                    else:
+                        changed[k] = cleaned(batch.column(text_at)[k].as_py(), parts)
+            if changed:
+                texts = batch.column(text_at).to_pylist()
+                for k, text in changed.items():
+                    texts[k] = text
+                batch = batch.set_column(text_at, batch.schema.field(text_at), pa.array(texts, batch.schema.field(text_at).type))
+            yield batch.filter(pa.array(keep))
+
+    docs = docs.mapInArrow(scan, docs.schema)
     return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in columns else docs
 
 

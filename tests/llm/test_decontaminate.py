@@ -5,9 +5,11 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from functools import partial
 
 import pyarrow as pa
 
+from lightmaps.llm import decontaminate
 from lightmaps.llm.decontaminate import ItemAutomaton, contamination_report, find_passages, remove_passages
 from lightmaps.llm.words import ALNUM_WORDS, hashed_words, word_hashes
 
@@ -70,6 +72,16 @@ def test_removed_passages_are_gone_and_clean_texts_stay(spark, odd_documents):
     assert {i: r.text for i, r in out.items() if i < 50} == {r.doc_id: r.text for r in odd_documents.collect()}
 
 
+def test_parts_share_the_limit_and_the_cuts(spark, monkeypatch):
+    monkeypatch.setattr(decontaminate, "automata", partial(decontaminate.automata, part_words=12))
+    run = lambda name, n: [f"{name}{i}" for i in range(n)]
+    one, two = run("a", 12), run("b", 12)
+    items = spark.createDataFrame([(1, " ".join(one)), (2, " ".join(two))], "item_id long, text string")
+    docs = [(1, one + run("x", 16) + two), (2, one + run("x", 16)), (3, run("x", 30) + one[:6] + two + one[6:] + run("y", 30))]
+    out = remove_passages(spark.createDataFrame([(i, " ".join(t)) for i, t in docs], "doc_id long, text string"), items).collect()
+    assert {r.doc_id: r.text.split() for r in out} == {2: run("x", 16), 3: run("x", 30) + run("y", 30)}
+
+
 def test_no_items_or_documents(spark, odd_documents):
     none = spark.createDataFrame([], "item_id long, text string")
     assert all(r.hit_words == [] for r in find_passages(odd_documents, none).collect())
