@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lightmaps.llm.sampling import bounded_sample, held_out
+from lightmaps.llm.sampling import held_out, sample_of_each
 from lightmaps.llm.words import slices, text_bytes
 
 #: Bytes of a window, widths of the filters and filters of each width.
@@ -102,7 +102,7 @@ def softmax(x: np.ndarray) -> np.ndarray:
 
 
 def learn(labelled: DataFrame) -> ByteNetwork | None:
-    """Train on texts with a ``lang``: ``SAMPLE_TEXTS`` of them, about, by a hash of doc_id.
+    """Train on texts with a ``lang``: ``SAMPLE_TEXTS`` of them, about, with a share for every language.
 
     Null and empty texts teach nothing; without any other text there is no network.  From each text
     come up to ``SAMPLE_WINDOWS`` windows, spread over its whole length.
@@ -115,7 +115,8 @@ def learn(labelled: DataFrame) -> ByteNetwork | None:
             rows = [w[np.unique(np.linspace(0, len(w) - 1, SAMPLE_WINDOWS).astype(int))].tobytes() for w in rows]
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), batch.column(1)], ["windows", "lang"])
 
-    sample = bounded_sample(labelled.where("lang is not null"), SAMPLE_TEXTS).where("length(text) > 0")
+    usable = labelled.where("lang is not null and length(text) > 0").select("doc_id", "text", "lang")
+    sample = sample_of_each(usable, "lang", SAMPLE_TEXTS)
     rows = sample.select("text", "lang").mapInArrow(cut, "windows binary, lang string").collect()
     if not rows:
         return None

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from lightmaps.llm import language
 from lightmaps.llm.language import document_languages, learn, predict_language
 
 
@@ -17,3 +18,12 @@ def test_odd_texts(spark, odd_documents):
     assert [r.lang_pred for r in sorted(rows, key=lambda r: r.doc_id)[:7]] == ["und", "und", "und", "en", "en", "und", "en"]
     assert learn(odd_documents.limit(0)) is None
     assert {r.lang_pred for r in predict_language(odd_documents, None).collect()} == {"und"}
+
+
+def test_rare_languages_are_learned(spark, monkeypatch):
+    monkeypatch.setattr(language, "SAMPLE_TEXTS", 60)
+    rows = [(i, f"some plain words number {i}", "en") for i in range(3000)] + [(3000 + i, f"μερικές λέξεις {i}", "el") for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    network = learn(docs)
+    assert network.languages == ["el", "en"]
+    assert {r.lang_pred for r in predict_language(docs.where("lang = 'el'"), network).collect()} == {"el"}
