@@ -10,7 +10,7 @@ from lightmaps.llm.storage import stored
 
 def _towards_least(pairs: DataFrame) -> DataFrame:
     """Link every neighbour v of a node u, and u itself, to the least of them all."""
-    least = pairs.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    least = stored(pairs.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")), "least")
     return pairs.join(least, "u")
 
 
@@ -18,8 +18,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """(id, component) for every node of ``links`` (u, v); a component is named by its least node.
 
     Alternates two steps until every component is a star around its least node: larger neighbours
-    move to the least neighbour, then smaller ones do.  Nodes only ever send minima, so a node
-    with very many links is no bottleneck.  Repeated links and loops are allowed.
+    move to the least neighbour, then smaller ones do.  Nodes only ever send minima, and the
+    minima are written before links are joined with them, so that the session can split the links of
+    a node with very many among tasks.  Repeated links and loops are allowed.
     """
     edges = stored(links.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).where("u != v").distinct(), "links")
     state = None

@@ -13,9 +13,13 @@ the same first document form a group.  Small sketches of the sets show which of
 be similar to any other; the texts of the rest are compared exactly.  The links are returned as a
 forest: it connects the same documents as all links do, and has fewer rows than the groups have.
 
-A large group is dealt into pieces that share a few of its documents, the anchors.  Documents linked
-to the main anchors are linked with one another, so across pieces only the others still have to be
-compared.  A group of very many near copies thus costs no more than its size.
+Texts that share a common passage but little else can fill a large group without a single link.  Its
+documents are listed anew by their rarest n-grams: of two similar sets each has one that is shared
+among the fifth of its n-grams that comes first in any order, and rare ones come first here.
+
+A group that is still large is dealt into pieces that share a few of its documents, the anchors.
+Documents linked to the main anchors are linked with one another, so across pieces only the others
+still have to be compared.  A group of very many near copies thus costs no more than its size.
 """
 
 from __future__ import annotations
@@ -45,6 +49,8 @@ GROUP, ANCHORS = 500, 16
 SAMPLE_DOCUMENTS, FREQUENT = 10_000, 20
 #: Bits of a set's sketch.
 SKETCH = 2048
+#: Counters that n-grams of large groups are counted in by their hash; rare n-grams may share one with frequent ones.
+COUNTERS = 1 << 18
 
 _STEPS = [np.uint64(pow(0xD6E8FEB86659FD93, k + 1, 1 << 64)) for k in range(32)]
 
@@ -215,18 +221,47 @@ def linked(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[
     return links
 
 
-def inverted_lists(docs: DataFrame, copies: DataFrame, shingle: int, percent: int) -> DataFrame:
+def rarest_ngrams(docs: DataFrame, shingle: int, percent: int) -> Callable[[DataFrame], DataFrame]:
+    """A function like ``document_signatures``, of which the signatures are a set's rarest n-grams in ``docs``.
+
+    How frequent n-grams are is counted over all of ``docs``, in a table of fixed size.
+    """
+    shift = np.uint64(65 - COUNTERS.bit_length())
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for words in hashed_words(batch.column(0), SPACED_WORDS):
+                for grams in shingle_sets(words, shingle):
+                    found += np.bincount((grams >> shift).astype(np.int64), minlength=COUNTERS)
+        at = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(found[at])], names=["at", "n"])
+
+    totals = docs.select("text").mapInArrow(count, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toPandas()
+    frequency = np.zeros(COUNTERS, np.int64)
+    frequency[totals["at"].to_numpy(np.int64)] = totals["n"].to_numpy(np.int64)
+
+    def describe(sets: list[np.ndarray]) -> list[pa.Array]:
+        first = [s[np.lexsort((s, frequency[s >> shift]))][: len(s) - -(-len(s) * percent // 100) + 1] for s in sets]
+        offsets = np.r_[0, np.cumsum([len(s) for s in first])].astype(np.int32)
+        flat = np.concatenate([np.zeros(0, np.uint64), *first]).view(np.int64)
+        return [_sums(sets), pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))]
+
+    return lambda some: scanned(some, shingle, "hash_1 long, signatures array<long>", describe)
+
+
+def inverted_lists(docs: DataFrame, copies: DataFrame, sign: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """(hub, doc_id) of each document and one chosen document, the hub, of every list it is in.
 
-    ``copies`` (doc_id, hash_1) are left out.  A list's hub is its first document.  A list that holds
+    ``sign`` gives documents their signatures, and a list holds those with one signature.  ``copies``
+    (doc_id, hash_1) are left out.  A list's hub is its first document.  A list that holds
     a good part of all documents would be one task's work, so such lists are found in a sample
     first: they take their hub from there, and their rows are dealt out evenly.
     """
     copies = bounded_broadcast(copies)
 
     def signed(some: DataFrame) -> DataFrame:
-        return document_signatures(some, shingle, percent).join(copies, ["doc_id", "hash_1"], "left_anti").select(
-            F.explode("signatures").alias("signature"), "doc_id")
+        return sign(some).join(copies, ["doc_id", "hash_1"], "left_anti").select(F.explode("signatures").alias("signature"), "doc_id")
 
     long = stored(signed(bounded_sample(docs, SAMPLE_DOCUMENTS)).groupBy("signature").agg(
         F.min("doc_id").alias("known"), F.count("*").alias("n")).where(F.col("n") >= FREQUENT).drop("n"), "long-lists")
@@ -236,6 +271,21 @@ def inverted_lists(docs: DataFrame, copies: DataFrame, shingle: int, percent: in
             .withColumn("hub", F.coalesce("known", first)).where("hub != doc_id").select("hub", "doc_id").distinct())
 
 
+def groups_to_compare(docs: DataFrame, copies: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """(hub, doc_id, size) of groups in which similar documents meet, the hub included; small ones have size 1."""
+
+    def sized(lists: DataFrame) -> DataFrame:
+        sizes = lists.groupBy("hub").agg((F.count("*") + 1).alias("size")).where(F.col("size") > GROUP)
+        members = lists.union(lists.select("hub", "hub").distinct())
+        return members.join(bounded_broadcast(stored(sizes, "group-sizes")), "hub", "left").withColumn("size", F.coalesce("size", F.lit(1)))
+
+    groups = sized(stored(inverted_lists(docs, copies, lambda some: document_signatures(some, shingle, percent)), "ngram-lists"))
+    crowded = stored(groups.where("size > 1").select("doc_id").distinct(), "crowded")
+    texts = stored(docs.select(F.col("doc_id").cast("long"), "text").join(bounded_broadcast(crowded), "doc_id", "left_semi"), "crowded-texts")
+    lists = stored(inverted_lists(texts, copies, rarest_ngrams(texts, shingle, percent)), "rare-lists")
+    return groups.where("size = 1").union(sized(lists))
+
+
 def with_anchors(members: DataFrame) -> DataFrame:
     """Deal groups (hub, doc_id, size) into pieces (one, two); a group's anchors are in all of its pieces."""
     pieces = F.ceil(F.col("size") / GROUP).cast("int")
@@ -313,10 +363,7 @@ def similar_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCE
     distinct = stored(sets.where("n_shingles > 0").groupBy(*key).agg(
         F.min("doc_id").alias("first_id"), F.first("sketch").alias("sketch")), "distinct-sets")
     copies = stored(sets.join(distinct, key).where("doc_id != first_id").select("doc_id", "hash_1").distinct(), "copies")
-    lists = stored(inverted_lists(docs, copies, shingle, percent), "ngram-lists")
-    sizes = lists.groupBy("hub").agg((F.count("*") + 1).alias("size")).where(F.col("size") > GROUP)
-    members = lists.union(lists.select("hub", "hub").distinct()).join(
-        bounded_broadcast(stored(sizes, "group-sizes")), "hub", "left").withColumn("size", F.coalesce("size", F.lit(1)))
+    members = groups_to_compare(docs, copies, shingle, percent)
     sketches = distinct.select(F.col("first_id").alias("doc_id"), "n_shingles", "sketch")
     near = stored(compared(docs, with_anchors(members), sketches, shingle, percent), "near-anchors")
     rest = compared(docs, across_pieces(members, near), sketches, shingle, percent)

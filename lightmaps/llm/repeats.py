@@ -213,15 +213,16 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     """(doc, part, from, to): runs of repeated windows, by the byte at which the first and last start."""
     texts = _named(docs.select("doc_id", "text"))
     stretches = texts.select("text", "doc", "part").mapInArrow(_stretches, STRETCH)
-    anchors = stretches.groupBy("h").count().where("count > 1").select("h")
+    # What rows are joined with is written first, so that the session can split an anchor with very many rows.
+    anchors = stored(stretches.groupBy("h").count().where("count > 1").select("h"), "anchors")
     shared = stored(stretches.join(anchors, "h", "left_semi"), "shared-anchors")
     kinds = shared.groupBy("h", "t").agg(F.count("*").alias("copies"), F.min(F.struct("doc", "part", "first", "lead", "n")).alias("one"))
-    kinds = kinds.select("h", "t", "copies", "one.*")
+    kinds = stored(kinds.select("h", "t", "copies", "one.*"), "kinds")
 
     copied = shared.join(kinds.where("copies > 1").select("h", "t"), ["h", "t"], "left_semi").select(
         "doc", "part", F.col("first").alias("from"), (F.col("first") + F.col("n") - 1).alias("to"))
 
-    sizes = kinds.groupBy("h").agg(F.count("*").alias("size")).where("size > 1")
+    sizes = stored(kinds.groupBy("h").agg(F.count("*").alias("size")).where("size > 1"), "group-sizes")
     wanted = kinds.join(sizes, "h").groupBy("doc", "part").agg(
         F.collect_list(F.struct("h", "copies", "size", "first", "lead", "n")).alias("wanted"))
     cut = F.transform("wanted", lambda s: F.struct(

@@ -94,3 +94,18 @@ def test_components_of_a_long_chain(spark):
     links = list(zip(names[:99], names[1:100])) + [(names[110], names[111]), (5000, 5000), (names[0], names[1])]
     got = {r.id: r.component for r in connected_components(spark.createDataFrame(links, "u long, v long")).collect()}
     assert got == {n: min(names[:100]) for n in names[:100]} | {n: min(names[110:112]) for n in names[110:112]}
+
+
+def test_rows_grow_with_a_group_without_similar_documents(spark):
+    """Documents that share most words but fall below the threshold, as with one long passage in all."""
+    rnd, counts = random.Random(4), []
+    passage = " ".join(f"p{k}" for k in range(70))
+    for size in (1500, 3000):
+        docs = spark.createDataFrame([(i, passage + " " + " ".join(f"u{rnd.randrange(10**9)}" for _ in range(30))) for i in range(size)],
+                                     "doc_id long, text string").cache()
+        none = spark.createDataFrame([], "doc_id long, hash_1 long")
+        members = jaccard.groups_to_compare(docs, none, 5, 80)
+        near = spark.createDataFrame([], "hub long, u long, v long, near boolean")
+        counts.append(1 + members.count() + jaccard.with_anchors(members).count() + jaccard.across_pieces(members, near).count())
+        assert jaccard.similar_groups(docs).where("component_id != doc_id").count() == 0
+    assert counts[1] <= 2.2 * max(counts[0], 100)
