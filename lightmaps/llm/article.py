@@ -49,7 +49,8 @@ ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td"
 #: Elements that such an implied end does not reach out of.
 CLOSED = frozenset("article body dl html ol section table td th ul".split())
 
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*'|["'])*?)>""", re.S)
+#: Comments, declarations and tags.  Nothing is tried twice, so a tag that never ends costs no time and is text.
+MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([A-Za-z][^\s/<>]*+)((?:[^<>"']++|"[^"]*"|'[^']*'|["'])*+)>""", re.S)
 NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 #: Names like has-sidebar and no-comments, of elements that are beside such a part and not one.
 BESIDE = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_]+[a-z]+")

@@ -75,3 +75,10 @@ def test_odd_tables(spark):
     pages = spark.createDataFrame([(1, None, None, 5), (1, None, None, 5), (2, "u", "<p>x", 6)], "page_id long, url string, html string, text long")
     assert sorted((r.page_id, r.text) for r in extract_articles(pages).collect()) == [(1, ""), (1, ""), (2, "x")]
     assert extract_articles(pages.limit(0)).count() == 0
+
+
+def test_unfinished_tags_are_text_and_cost_no_time():
+    cut_off = "<article><p>All of the text.</p></article><div " + " ".join(f'a{k}="{k}"' for k in range(40))
+    assert main_text(cut_off + " b='").startswith("All of the text.")
+    for part in ("<a b='", '<a "', "<a", "<!", '<p x="<b" ', "<a b=c "):
+        main_text("<p>Text.</p>" + part * 100_000)
