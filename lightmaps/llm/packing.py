@@ -39,8 +39,8 @@ class ByteTokenizer:
     """The tokenizer of ``byte_bpe_50k.json``.
 
     Texts are encoded with the same vocabulary in its other form, ``byte_bpe_50k.tiktoken``, which
-    gives the same ids in a fifth of the time; only texts that spell out the special token need
-    the first.
+    gives the same ids in a fifth of the time.  Only texts that spell out the special token, or have
+    a run of white space too long for the faster search, need the first.
     """
 
     def __init__(self, folder: str) -> None:
@@ -53,9 +53,12 @@ class ByteTokenizer:
         self.full = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
 
     def ids(self, text: str) -> np.ndarray:
-        if SPECIAL in text:
-            return np.array(self.full.encode(text, add_special_tokens=False).ids, np.uint32)
-        return np.asarray(self.fast.encode_to_numpy(text, disallowed_special=()), np.uint32)
+        if SPECIAL not in text:
+            try:
+                return np.asarray(self.fast.encode_to_numpy(text, disallowed_special=()), np.uint32)
+            except ValueError:  # the search ran out of room
+                pass
+        return np.array(self.full.encode(text, add_special_tokens=False).ids, np.uint32)
 
 
 _TOKENIZERS: dict[str, ByteTokenizer] = {}

@@ -68,3 +68,8 @@ def test_plan_equals_best_fit_over_pieces():
 
 def test_empty_table(odd_documents):
     assert packing.packed(odd_documents.limit(0)).count() == 0
+
+
+def test_a_long_run_of_spaces():
+    tokenizer = packing.ByteTokenizer(os.environ["TOKENIZER_DIR"])
+    assert len(tokenizer.ids(" " * 2_000_000 + "a")) > 1000
