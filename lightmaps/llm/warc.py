@@ -59,7 +59,7 @@ def record(page_id: int, url: str | None, at: datetime, payload: bytes, digest:
     block = head + (payload if refers_to is None else b"")
     fields = [
         "WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{page_id}>",
-        f"WARC-Date: {at:%Y-%m-%dT%H:%M:%SZ}", f"WARC-Payload-Digest: sha1:{digest}", f"X-Payload-Length: {len(payload)}",
+        f"WARC-Date: {at.astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}", f"WARC-Payload-Digest: sha1:{digest}", f"X-Payload-Length: {len(payload)}",
         "Content-Type: application/http;msgtype=response", f"Content-Length: {len(block)}"]
     if url is not None:
         fields.append(f"WARC-Target-URI: {target}")
@@ -69,23 +69,29 @@ def record(page_id: int, url: str | None, at: datetime, payload: bytes, digest:
     return "\r\n".join(fields).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
+def opened(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path or URI, and the path in it; Spark's names for S3 are understood."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", folder))
+
+
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """Write every row of ``pages`` (page_id, url, html) as a record under ``folder``; the archives' paths.
 
     Null pages have an empty payload.  Of equal payloads of at least ``REVISIT_BYTES`` that with the
     largest page_id is the response.  ``captured_at`` gives the time of a capture; where that column
-    is missing or null, page ids count as seconds.  A task that runs again writes new files, and
+    is missing or null, it is the start of 1970.  Repeated rows are captures of their own.  A task that runs again writes new files, and
     only those of the run that counts are returned.  ``folder`` is a path or URI that pyarrow can write to.
     """
     at = F.col("captured_at").cast("timestamp") if "captured_at" in pages.columns else F.lit(None).cast("timestamp")
     source = pages.select(F.col("page_id").cast("long"), "url", F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload"),
-                          F.coalesce(at, F.timestamp_seconds("page_id")).alias("captured_at"))
-    keys = source.where(F.octet_length("payload") >= REVISIT_BYTES).select("page_id", F.sha1("payload").alias("digest"))
+                          F.coalesce(at, F.timestamp_seconds(F.lit(0))).alias("captured_at"))
+    source = source.withColumn("digest", F.when(F.octet_length("payload") >= REVISIT_BYTES, F.sha1("payload")))
+    keys = source.where("digest IS NOT NULL").select("page_id", "digest")
     latest = keys.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
-    revisits = keys.join(latest, "digest").where("page_id != refers_to").select("page_id", "refers_to").distinct()
+    revisits = keys.join(latest, "digest").where("page_id != refers_to").select("page_id", "digest", "refers_to").distinct()
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = opened(folder)
         store.create_dir(root, recursive=True)
         written, out, size = [], None, 0
         for batch in batches:
@@ -103,7 +109,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
             out.close()
         yield pa.RecordBatch.from_arrays([pa.array(written, pa.string())], ["archive"])
 
-    return stored(source.join(revisits, "page_id", "left").mapInArrow(write, "archive string"), "archives")
+    return stored(source.join(revisits, ["page_id", "digest"], "left").mapInArrow(write, "archive string"), "archives")
 
 
 def records(chunks: Iterable[bytes]) -> Iterator[tuple[int, bytes]]:
@@ -137,7 +143,7 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
     """
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, _ = fs.FileSystem.from_uri(folder)
+        store, _ = opened(folder)
         for archive in (path for batch in batches for path in batch.column(0).to_pylist()):
             run = []
             with store.open_input_stream(archive, compression=None) as source:

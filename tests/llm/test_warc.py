@@ -48,3 +48,17 @@ def test_loser_tree_merges_runs():
 
 def test_empty_table(spark):
     assert warc.archive_pages(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_large_and_repeated_page_ids_and_time_zones(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = [(10**12, "a" * 1000), (5, "a" * 1000), (5, "b" * 1000), (6, "a" * 1000), (6, "b" * 1000)]
+        pages = spark.createDataFrame(rows, "page_id long, html string").selectExpr("*", "'http://x' url", "timestamp_seconds(3600) captured_at")
+        got = warc.archive_pages(pages).selectExpr("page_id", "record_type", "refers_to", "unix_seconds(captured_at) at").collect()
+        assert sorted((r.page_id, r.refers_to or 0) for r in got) == [(5, 6), (5, 10**12), (6, 0), (6, 10**12), (10**12, 0)]
+        assert {r["at"] for r in got} == {3600}
+        assert {r.page_id for r in warc.archive_pages(pages.drop("captured_at")).collect()} == {5, 6, 10**12}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
