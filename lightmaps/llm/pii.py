@@ -214,7 +214,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 def redacted(docs: DataFrame) -> DataFrame:
     """``docs`` with every span replaced by its kind in brackets, such as ``[email]``.
 
-    ``n_chars``, where there is one, follows the text.  Null and clean texts stay as they are.
+    ``n_chars``, where there is one, follows the text.  Null and clean texts stay as they are, and so
+    do all other columns, whatever their names.  Repeated rows stay repeated.
     """
     few = proposed(docs.select("text"))
     trees = learn(stored(few.where(F.size("proposed") > 0).select("proposed"), "proposed-spans"))
@@ -230,11 +231,11 @@ def redacted(docs: DataFrame) -> DataFrame:
 
     start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
     whole = F.aggregate(spans, start, cut, lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))
-    fresh = {"text": F.when(F.size("found") > 0, whole).otherwise(text)}
-    out = proposed(docs).withColumn("found", selected(trees)).withColumns(fresh)
-    if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.length("text").cast("long"))
-    return out.select(docs.columns)
+    # The rows travel as one column, so that no name of theirs meets one from here.
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text")
+    out = proposed(rows).withColumn("found", selected(trees)).withColumn("text", F.when(F.size("found") > 0, whole).otherwise(text))
+    fresh = {"text": text, "n_chars": F.length("text").cast("long")}
+    return out.select(*[fresh.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns])
 
 
 def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:

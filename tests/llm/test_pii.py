@@ -69,3 +69,8 @@ def test_thresholds_keep_the_wanted_precision():
     trees = grow(counts, precision=0.9)
     assert [trees.value(x) >= trees.thresholds[4] for x, _, _ in counts] == [False, False, True, True]
     assert grow([]).trees == []
+
+
+def test_columns_of_any_name_stay(spark):
+    docs = spark.createDataFrame([("kept", 1, 2, "write to me@example.org", "row")], "found string, proposed int, `a.b` int, text string, row string")
+    assert [tuple(r) for r in redacted(docs).collect()] == [("kept", 1, 2, "write to [email]", "row")]
