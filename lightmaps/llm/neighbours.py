@@ -187,7 +187,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
                      .select("vec_id", "embedding", F.col("parts")[0].alias("part")), "vector-index")
     held = {r.part: r["count"] for r in indexed.groupBy("part").count().collect()}
     counts = F.array(*[F.lit(held.get(p, 0)) for p in range(max(held) + 1 if not router else len(router.layers[3]))])
-    asked = queries.where(sane & right).select(F.col("vec_id").cast("long"), "embedding")
+    asked = queries.where(sane & right).groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min("embedding").alias("embedding"))
     routed = stored(asked.mapInArrow(route(True), asked.withColumn("parts", F.array().cast("array<int>")).schema), "routed-queries")
     # As many parts as the router visits, and more where those hold too few vectors.
     before = lambda i: F.aggregate(F.slice("parts", 1, i), F.lit(0).cast("long"), lambda n, p: n + F.get(counts, p))

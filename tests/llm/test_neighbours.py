@@ -69,3 +69,10 @@ def test_parts_without_queries(spark):
     near = x @ x[8]
     near[8] = -np.inf
     assert {r.vec_id for r in rows} == set(np.argsort(-near)[:20].tolist())
+
+
+def test_a_repeated_query_finds_each_neighbour_once(spark):
+    table = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(30)], "vec_id long, embedding array<double>")
+    query = table.where("vec_id = 20")
+    got = neighbours.nearest_neighbours(table, query.union(query), 20).orderBy("rank").collect()
+    assert [r.vec_id for r in got] == [i for i in range(29, 8, -1) if i != 20]
