@@ -23,6 +23,8 @@ from lightmaps.llm.words import SPACED_WORDS, hashed_words
 
 #: Labelled documents that are learned from.
 SAMPLE_DOCUMENTS = 4000
+#: Consecutive lines that a field learns from one text, at most.  Every line of a text is scored.
+SAMPLE_LINES = 400
 #: Least score of a good document.
 THRESHOLD = 0.3
 
@@ -141,6 +143,7 @@ class LineField:
 def learn(docs: DataFrame, labels: DataFrame) -> LineField:
     """Train on documents (doc_id, text) with a ``quality`` of 0 or 1 in ``labels`` (doc_id, quality).
 
+    A text teaches with at most ``SAMPLE_LINES`` lines, and repeated rows teach again.
     Texts without words and null labels teach nothing.  Without any other the field knows nothing
     and gives every line a probability of one half.
     """
@@ -149,7 +152,9 @@ def learn(docs: DataFrame, labels: DataFrame) -> LineField:
         for batch in batches:
             features, _, counts = line_features(batch.column(0))
             ends = np.cumsum(counts)
-            rows = [features[e - n : e].astype(np.float32).tobytes() for e, n in zip(ends, counts)]
+            # Of a longer text, the lines in the middle.
+            spare = np.maximum(counts - SAMPLE_LINES, 0)
+            rows = [features[e - n + s // 2 : e - n + s // 2 + n - s].astype(np.float32).tobytes() for e, n, s in zip(ends, counts, spare)]
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), batch.column(1)], ["lines", "quality"])
 
     sample = bounded_sample(labels.where("quality is not null").select("doc_id", "quality"), SAMPLE_DOCUMENTS)

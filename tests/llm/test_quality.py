@@ -41,3 +41,10 @@ def test_odd_texts(spark, odd_documents):
     assert kept.columns == odd_documents.columns and {r.doc_id for r in kept.collect()} == {i for i, s in scores.items() if s >= 0.3}
     unlearned = learn(odd_documents.limit(0), labels)
     assert {r.score for r in score_quality(odd_documents, unlearned).collect()} == {0.0, 0.5}
+
+
+def test_long_labelled_texts_teach_with_some_lines(spark):
+    docs = spark.createDataFrame([(1, "A good line of text.\n" * 100_000), (2, "x 1\n" * 100_000)], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, quality int")
+    scores = {r.doc_id: r.score for r in score_quality(docs, learn(docs, labels)).collect()}
+    assert scores[1] > 0.9 and scores[2] < 0.1
