@@ -376,9 +376,17 @@ def similar_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCE
 
 
 def unique_documents(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
-    """One document of each group of similar ones, that with the least doc_id, in the columns of ``docs``."""
-    first = similar_groups(docs, shingle, percent).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """One document of each group of similar ones, that with the least doc_id, in the columns of ``docs``.
+
+    Of rows that share a doc_id one stays, whichever it is.  Rows without doc_id go.
+    """
+    first = stored(similar_groups(docs, shingle, percent).where("doc_id = component_id").groupBy("doc_id").agg(
+        F.count("*").alias("n")).select("doc_id", "n"), "kept-documents")
+    once = docs.join(first.where("n = 1"), "doc_id", "left_semi")
+    again = first.where("n > 1")
+    if not again.isEmpty():
+        once = once.union(docs.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    return once.select([F.col(f"`{c}`") for c in docs.columns])
 
 
 def trigram_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -109,3 +109,8 @@ def test_rows_grow_with_a_group_without_similar_documents(spark):
         counts.append(1 + members.count() + jaccard.with_anchors(members).count() + jaccard.across_pieces(members, near).count())
         assert jaccard.similar_groups(docs).where("component_id != doc_id").count() == 0
     assert counts[1] <= 2.2 * max(counts[0], 100)
+
+
+def test_repeated_rows_and_dotted_names(spark):
+    docs = spark.createDataFrame([(1, "a b c", 1), (1, "a b c", 1), (2, "a b c", 1), (3, "d e f", 1)], "doc_id long, text string, `a.b` int")
+    assert sorted(tuple(r) for r in jaccard.unique_documents(docs).collect()) == [(1, "a b c", 1), (3, "d e f", 1)]
