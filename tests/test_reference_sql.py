@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same, duckdb_result
-from lightmaps.plans import ingest, light, moments, predictions, products, psf, release, responses, runs
+from lightmaps.plans import coverage, ingest, light, moments, predictions, products, psf, release, responses, runs
 
 CASES = [
     ("light_table_s1", light.light_table_s1, light.LIGHT_TABLE_S1_SQL),
@@ -89,6 +89,8 @@ AUDITS = [
     ("expected_hit_light", predictions.expected_hit_light, predictions.EXPECTED_HIT_LIGHT_SQL),
     ("point_source_closure", predictions.point_source_closure, predictions.POINT_SOURCE_CLOSURE_SQL),
     ("missing_job_ranges", release.missing_job_ranges, release.MISSING_JOB_RANGES_SQL),
+    ("light_at_hits", predictions.light_at_hits, predictions.LIGHT_AT_HITS_SQL),
+    ("events_to_simulate", coverage.events_to_simulate, coverage.EVENTS_TO_SIMULATE_SQL),
     ("release_campaign", release.release_campaign, release.RELEASE_CAMPAIGN_SQL),
 ]
 
