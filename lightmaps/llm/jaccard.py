@@ -378,14 +378,16 @@ def similar_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCE
 def unique_documents(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """One document of each group of similar ones, that with the least doc_id, in the columns of ``docs``.
 
-    Of rows that share a doc_id one stays, whichever it is.  Rows without doc_id go.
+    Of rows that share a doc_id one stays, whichever it is.  Rows without doc_id stay too.
     """
-    first = stored(similar_groups(docs, shingle, percent).where("doc_id = component_id").groupBy("doc_id").agg(
-        F.count("*").alias("n")).select("doc_id", "n"), "kept-documents")
-    once = docs.join(first.where("n = 1"), "doc_id", "left_semi")
-    again = first.where("n > 1")
+    kept = F.max("component_id") == F.col("doc_id")
+    known = stored(similar_groups(docs, shingle, percent).where("doc_id IS NOT NULL").groupBy("doc_id").agg(
+        kept.alias("kept"), F.count("*").alias("n")).where("NOT kept OR n > 1"), "double-documents")
+    # Few documents go, so their ids are sent to the texts wherever their number allows it.
+    once = docs.join(bounded_broadcast(known.select("doc_id")), "doc_id", "left_anti")
+    again = known.where("kept")
     if not again.isEmpty():
-        once = once.union(docs.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+        once = once.unionByName(docs.join(bounded_broadcast(again), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
     return once.select([F.col(f"`{c}`") for c in docs.columns])
 
 
