@@ -142,6 +142,13 @@ def test_psf_case(spark):
     assert close(table[(0.0,)]["z_m2"], 0.04) and close(table[(5.0,)]["z_m2"], 0.0)
 
 
+def test_psf_profile_values(spark):
+    """Charge 20 over 4 distances and 100 photons is 0.05 in the first ring of the first slice, and so on."""
+    rows = psf.psf_profile(spark, psf_case(spark), slices=(1, 2), spec=SMALL_PSF).collect()
+    assert sorted((r.slice, r.dist_xy, round(r.psf, 12)) for r in rows) == [
+        ("z_m1", 0.0, 0.05), ("z_m1", 5.0, 0.01), ("z_m2", 0.0, 0.04), ("z_m2", 5.0, 0.0)]
+
+
 def test_psf_fails_on_an_empty_ring(spark):
     root = psf_case(spark)
     wide_ring = PsfSpec(ring_width=5.0, max_distance=15.0, slice_width=1.0, gap=2.0)

@@ -7,10 +7,10 @@ from itertools import combinations
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from compare import duckdb_result
-from lightmaps.plans import coverage, light, moments, predictions, products, quantiles, stability
+from lightmaps.plans import adaptive, coverage, imaging, light, predictions, products, quantiles, stability
+from lightmaps.plans.psf import PSF_ACCUMULATORS_SQL
 from lightmaps.presets import S1_SPEC, S2_SPEC
 from lightmaps.plans import reference_sql as rs
 
@@ -112,3 +112,66 @@ def test_quantiles_from_saved_states(spark, campaign_dir, tmp_path):
         assert r.N == len(q) and r.q10 <= r.q50 <= r.q90
         for p, value in ((0.1, r.q10), (0.5, r.q50), (0.9, r.q90)):
             assert (q < value).sum() <= (p + 0.01) * len(q) and (q > value).sum() <= (1 - p + 0.01) * len(q)
+
+
+def plain_boxes(points, axis=0, name="", limits=(None,) * 6):
+    if len(points) > 100:
+        for a in (axis, (axis + 1) % 3, (axis + 2) % 3):
+            cut = sorted(p[a] for p in points)[(len(points) + 1) // 2 - 1]
+            upper = [p for p in points if p[a] > cut]
+            if upper:
+                low, high = list(limits), list(limits)
+                low[2 * a + 1] = high[2 * a] = cut
+                return {**plain_boxes([p for p in points if p[a] <= cut], (a + 1) % 3, name + "0", tuple(low)),
+                        **plain_boxes(upper, (a + 1) % 3, name + "1", tuple(high))}
+    return {name: (len(points), *limits)}
+
+
+@pytest.mark.parametrize("at_once", [10**6, 150])
+def test_boxes_equal_plain_medians(spark, monkeypatch, at_once):
+    monkeypatch.setattr(adaptive, "IN_ONE_TASK", at_once)
+    rng = np.random.default_rng(9)
+    points = [tuple(float(v) for v in p) for p in np.round(rng.normal(size=(900, 3)) * (9, 2, 0.4))] + [(1.0, 1.0, 1.0)] * 130
+    table = spark.createDataFrame([(1, k, *p) for k, p in enumerate(points)], "file_id long, event_id long, x double, y double, z double")
+    rows = adaptive.boxes(table).select("box", "points", *adaptive.LIMITS).collect()
+    assert len(rows) == len(points)
+    assert {r.box: tuple(r)[1:] for r in rows} == plain_boxes(points)
+
+
+def test_adaptive_table_means(spark, medium):
+    boxes = adaptive.adaptive_light_table(spark, medium).where("sensor_id = 3").collect()
+    samples = duckdb_result(medium, f"""WITH {rs.samples_cte(S1_SPEC.campaign, S1_SPEC.grid, ('x', 'y', 'z'), ())}
+        SELECT p.initial_x AS x, p.initial_y AS y, p.initial_z AS z, q FROM (SELECT DISTINCT file_id, event_id, q FROM samples WHERE sensor_id = 3)
+        JOIN parts p USING (file_id, event_id) WHERE x + y + z IS NOT NULL""")
+    assert boxes
+    for r in boxes:
+        inside = np.ones(len(samples), bool)
+        for a in "xyz":
+            inside &= (samples[a] > (r[f"{a}_lo"] if r[f"{a}_lo"] is not None else -np.inf)) & (samples[a] <= (r[f"{a}_hi"] if r[f"{a}_hi"] is not None else np.inf))
+        assert r.response == pytest.approx(samples.q[inside].mean())
+
+
+def test_images_follow_the_rule_one_event_at_a_time(spark, medium):
+    rows = imaging.sipm_images(spark, medium).toPandas()
+    sipms = spark.read.parquet(f"{medium}/sipms.parquet").orderBy("sensor_id").toPandas()
+    charges = duckdb_result(medium, """SELECT file_id, event_id, sensor_id, sum(charge) AS n FROM (SELECT DISTINCT r.* FROM sns_response r
+        JOIN run_files f USING (file_id) JOIN sipms USING (sensor_id) WHERE campaign = 'TPC_S2_LT') GROUP BY ALL HAVING n > 0""")
+    psf = duckdb_result(medium, PSF_ACCUMULATORS_SQL).groupby("dist_xy")[["charge", "entries"]].sum()
+    p = (psf.charge / psf.entries.where(psf.entries > 0)).fillna(0.0).to_numpy()
+    away = np.hypot(*(sipms[c].to_numpy()[:, None] - sipms[c].to_numpy() for c in "xy"))
+    shares = np.where(away <= 500, p[np.clip(np.ceil(away).astype(int) - 1, 0, 499)], 0)
+    shares = shares / np.where(shares.sum(0) > 0, shares.sum(0), 1)
+    events = list(charges.groupby(["file_id", "event_id"]))
+    images = dict(list(rows.groupby(["file_id", "event_id"])))
+    assert len(rows) > 0
+    for event, seen in events[:: max(1, len(events) // 12)]:
+        d = np.zeros(len(sipms))
+        d[np.searchsorted(sipms.sensor_id, seen.sensor_id)] = seen.n
+        f, moved = np.full(len(d), d.sum() / len(d)), np.inf
+        while moved >= 0.001 * d.sum():
+            m = shares @ f
+            g = f * (np.where(m > 0, d / np.where(m > 0, m, 1), 0) @ shares)
+            f, moved = g, np.abs(g - f).sum()
+        mine = images.get(event)
+        want = {s: v for s, v in zip(sipms.sensor_id, f) if v >= 1}
+        assert ({} if mine is None else dict(zip(mine.sensor_id, mine.light))) == pytest.approx(want)
