@@ -92,8 +92,3 @@ def voxel_distinct(samples: DataFrame, axes: tuple[str, ...]) -> DataFrame:
 def nonzero_cells(cells: DataFrame, value: str) -> DataFrame:
     """Cells whose ``value`` (a sum, mean or spread) is positive."""
     return cells.where(F.col(value) > 0)
-
-
-def preview(table: DataFrame, keys: list[str], n: int = 10) -> DataFrame:
-    """The first ``n`` rows in key order (a distributed top-n, not a full sort)."""
-    return table.orderBy(*keys).limit(n)

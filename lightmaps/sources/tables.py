@@ -28,11 +28,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
 
 
-def scan_columns(spark: SparkSession, root: str, name: str, cols: list[str]) -> DataFrame:
-    """Read chosen columns of one table; only those columns are read from storage."""
-    return read_table(spark, root, name).select(*cols)
-
-
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Broadcast ``df`` only after checking it holds at most ``max_rows`` rows.
 

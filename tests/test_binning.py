@@ -10,7 +10,6 @@ from hypothesis import strategies as st
 
 from lightmaps.functions.binning import depth_slice, left_closed_index, right_closed_index, ring_index
 from lightmaps.functions.names import file_number, position_from_name
-from lightmaps.operators.tables import preview
 from lightmaps.presets import NEXT100_S1, Axis
 from lightmaps.sources.tables import union_runs
 
@@ -70,13 +69,12 @@ def test_name_parsers(spark):
     assert (got[0]["x"], got[0]["y"], got[0]["z"]) == (12.0, 7.0, None)
 
 
-def test_union_and_preview(spark):
+def test_union_fills_missing_columns(spark):
     a = spark.createDataFrame([(1, 2.0)], "file_id long, v double")
     b = spark.createDataFrame([(2, 3.0, "x"), (1, 2.0, "y")], "file_id long, v double, extra string")
     u = union_runs(a, b)
     assert u.count() == 3 and "extra" in u.columns
-    first = preview(u, ["file_id", "v", "extra"], 2).collect()
-    assert [(r["file_id"], r["extra"]) for r in first] == [(1, None), (1, "y")]
+    assert [(r["file_id"], r["extra"]) for r in u.orderBy("file_id", "extra").collect()] == [(1, None), (1, "y"), (2, "x")]
 
 
 def test_axis_span_overshoots_the_maximum():
