@@ -249,7 +249,8 @@ def main_text(source: str | None) -> str:
 def extract_articles(pages: DataFrame) -> DataFrame:
     """(page_id, url, text) of every row of ``pages`` (page_id, url, html); other columns are ignored.
 
-    Whole pages are read, broken markup included.  Null and empty pages have an empty text.
+    Whole pages are read, broken markup included.  Null and empty pages have an empty text.  Repeated
+    rows each get a row.
     """
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

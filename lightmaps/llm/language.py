@@ -130,7 +130,7 @@ def predict_language(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
     """(doc_id, lang_pred, score) of every row; other columns than doc_id and text are ignored.
 
     Texts that are null or have no letter, and all texts where there was nothing to learn from, are
-    ``und`` with a score of 0.
+    ``und`` with a score of 0.  Repeated rows each get a row.
     """
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -127,7 +127,7 @@ def find_statements(docs: DataFrame, templates: tuple[Template, ...] = NAMES + S
 
     ``docs`` needs doc_id and text; other columns are ignored.  ``matches`` holds the template's
     index, the block's first and last word (from 0) and the share of the template it contains.
-    Null and empty texts have no words and no matches.
+    Null and empty texts have no words and no matches.  Repeated rows each get a row.
     """
     index = TemplateIndex(templates, template_word_counts(docs, templates))
 

@@ -160,6 +160,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
     Both have vec_id and embedding; other columns are ignored.  Nearness is the inner product in
     double precision.  A row with the query's own vec_id is no neighbour.  Vectors that are null or
     zero, hold nulls or values that aren't finite, or differ in length from most others take no part.
+    Rows of ``queries`` that share a vec_id are one query; repeated rows of ``vectors`` are each a neighbour.
     """
     sane = F.coalesce(F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False))) & F.exists("embedding", lambda x: x != 0), F.lit(False))
     usable = vectors.where(sane).select(F.col("vec_id").cast("long"), "embedding")

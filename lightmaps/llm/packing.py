@@ -164,7 +164,8 @@ def packed(docs: DataFrame, tokenizer_dir: str | None = None, size: int = SEQUEN
     """Where each piece of each document goes: the columns of ``token_pieces``, sequence_id and offset.
 
     Every sequence is filled from offset 0 without gaps.  ``tokenizer_dir`` defaults to the
-    environment variable TOKENIZER_DIR.  An empty table gives an empty result.
+    environment variable TOKENIZER_DIR.  An empty table gives an empty result, and repeated rows are
+    each packed.
     """
     pieces = stored(token_pieces(docs, tokenizer_dir or os.environ["TOKENIZER_DIR"], size), "token-pieces")
     counts = {r.length: r["count"] for r in pieces.groupBy("length").count().collect()}

@@ -204,7 +204,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """(doc_id, text, spans) of every row of ``docs`` (doc_id, text); other columns are ignored.
 
     A span has its kind's index in ``KINDS``, start and end in code points, value and context.  Null
-    and empty texts have none.
+    and empty texts have none.  Repeated rows each get a row.
     """
     few = proposed(docs.select("doc_id", "text"))
     trees = learn(stored(few.where(F.size("proposed") > 0).select("proposed"), "proposed-spans"))

@@ -176,7 +176,8 @@ def _scores(texts: pa.Array, field: LineField) -> np.ndarray:
 def score_quality(docs: DataFrame, field: LineField) -> DataFrame:
     """(doc_id, score) of every row, from 0 to 1; other columns than doc_id and text are ignored.
 
-    Null texts and texts without words score 0: there is nothing good in them.
+    Null texts and texts without words score 0: there is nothing good in them.  Repeated rows each
+    get a row.
     """
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
