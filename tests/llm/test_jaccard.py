@@ -112,5 +112,7 @@ def test_rows_grow_with_a_group_without_similar_documents(spark):
 
 
 def test_repeated_rows_and_dotted_names(spark):
-    docs = spark.createDataFrame([(1, "a b c", 1), (1, "a b c", 1), (2, "a b c", 1), (3, "d e f", 1)], "doc_id long, text string, `a.b` int")
-    assert sorted(tuple(r) for r in jaccard.unique_documents(docs).collect()) == [(1, "a b c", 1), (3, "d e f", 1)]
+    docs = spark.createDataFrame([(1, "a b c", 1), (1, "a b c", 1), (2, "a b c", 1), (3, "d e f", 1), (None, "d e f", 1), (None, None, None)],
+                                 "doc_id long, text string, `a.b` int")
+    rows = sorted((tuple(r) for r in jaccard.unique_documents(docs).collect()), key=str)
+    assert rows == [(1, "a b c", 1), (3, "d e f", 1), (None, "d e f", 1), (None, None, None)]
