@@ -1,22 +1,24 @@
 """Find and redact personal data with DataFrame expressions only.
 
 Generators propose spans with a high recall; a span may be proposed as several kinds.  Each kind has
-a validity check, such as a card number's check digit.  Boosted trees then learn from all proposed
-spans how likely a span of some format in some context is to be valid.  As every feature takes a few
-values only, the corpus reduces to a small table of counts, from which the trees are grown; they are
-applied as plain column expressions.  A span of a base kind counts whenever it is valid; one of the
-other kinds also needs a score above its kind's threshold, which is set for a given precision.
+a validity check, such as a card number's check digit.  Many numbers pass it and are no personal data,
+such as order numbers.  Texts often name them, but not everywhere: a value that is called an order
+number once is one wherever it stands.  From these labels boosted trees learn how likely a span of some
+format in some context is to be personal.  As every feature takes a few values only, the corpus reduces
+to a small table of counts, from which the trees are grown; they are applied as plain column expressions.
+A span of a base kind counts whenever it is valid; one of the other kinds also needs a score above its
+kind's threshold, which gives a stated precision on values that the trees have not seen.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 from itertools import groupby
 from math import exp, log
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lightmaps.llm.storage import stored
@@ -41,11 +43,17 @@ KINDS = (
     Kind("local_phone", r"(?<![0-9+])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])", "", False),
     Kind("secret", r"(?i)(?<![a-z0-9])(?:token|secret|password|passwd|api[_-]?key|access[_-]?key) ?[:=] ?[\"']?[a-z0-9_/+=.-]{8,}+[\"']?", "", False),
 )
-#: Share of valid spans that a threshold keeps at least, trees and their learning rate.
+#: Share of personal data among the spans above a threshold, trees and their learning rate.
 PRECISION, TREES, RATE = 0.9, 12, 0.5
+#: One value in so many is kept from the trees, to set the thresholds.
+HELD_OUT = 4
 #: Characters around a span that are its context.
 CONTEXT = 24
 
+#: What a text calls a number that is not personal, right before it.
+IMPERSONAL = (r"(?i)(?<![\p{L}])(?:article|build|catalogue|figure|invoice|isbn|issn|item|model|order|page|parcel|part|product|receipt|release|"
+              r"section|serial|sku|ticket|tracking|version)(?: (?:code|id|is|no|nr|number))*[ .:#=]*$")
+
 SPANS = "array<struct<kind:int,start:int,end:int,value:string,before:string,after:string>>"
 
 
@@ -97,7 +105,7 @@ def features(span: Column) -> list[Column]:
         span["kind"], F.least(F.length(F.regexp_replace(value, "[^0-9]", "")), F.lit(20)), F.least(F.length(value), F.lit(40)).cast("int"),
         flag(value.rlike("[0-9][ .()-]+[0-9]")), flag(before.rlike(r"[\p{L}\p{N}_$€£#]$")), flag(after.rlike(r"^[\p{L}\p{N}_%°]")),
         flag(before.rlike("(?i)(?:phone|tel|call|mobile|fax|card|visa|account|mail|contact|address|host|server)[^.]*$")),
-        flag(before.rlike("(?i)(?:version|isbn|order|invoice|page|year|section|figure|no)[. :#]*$"))]
+        flag(before.rlike(IMPERSONAL))]
 
 
 class Trees(NamedTuple):
@@ -121,10 +129,12 @@ class Trees(NamedTuple):
         return total
 
 
-def grow(counts: list[tuple[tuple[int, ...], int, int]], trees: int = TREES, precision: float = PRECISION) -> Trees:
-    """Boost trees on (features, spans, valid spans) by Newton steps, then set each kind's threshold.
+def grow(counts: list[tuple[tuple[int, ...], int, int]], held_out: Sequence[tuple[tuple[int, ...], int, int]] = (),
+         trees: int = TREES, precision: float = PRECISION) -> Trees:
+    """Boost trees on (features, spans, personal spans) by Newton steps, then set each kind's threshold.
 
-    The threshold is the lowest score from which on at least ``precision`` of a kind's spans are valid.
+    The threshold is the lowest for which at least ``precision`` of a kind's spans above it in ``held_out``
+    are personal; a kind that has none there is judged by ``counts``.
     """
     margins = [0.0] * len(counts)
     grown: list[tuple] = []
@@ -155,13 +165,18 @@ def grow(counts: list[tuple[tuple[int, ...], int, int]], trees: int = TREES, pre
         margins = [m + model.value(c[0]) for m, c in zip(margins, counts)]
     model, thresholds = Trees(grown, {}), {}
     for kind in range(len(KINDS)):
-        rows = sorted(((model.value(x), n, good) for x, n, good in counts if x[0] == kind), reverse=True)
+        own = [c for c in held_out if c[0][0] == kind] or [c for c in counts if c[0][0] == kind]
+        rows = sorted(((model.value(x), n, good) for x, n, good in own), reverse=True)
         seen = right = 0
+        enough = False
         for score, same in groupby(rows, key=lambda r: r[0]):
+            if enough:
+                thresholds[kind] = score + 1e-6
             for _, n, good in same:
                 seen, right = seen + n, right + good
-            if right >= precision * seen:
-                thresholds[kind] = score - 1e-6
+            enough = right >= precision * seen
+        if enough:
+            thresholds[kind] = float("-inf")
     return Trees(grown, thresholds)
 
 
@@ -180,13 +195,24 @@ def proposed(docs: DataFrame) -> DataFrame:
 
 
 def learn(spans: DataFrame) -> Trees:
-    """Grow trees from every proposed span; only counts for each combination of features are collected."""
+    """Grow trees from every proposed span; only counts for each combination of features are collected.
+
+    A span is personal if it passes its check and no text calls its value something else.
+    """
     span = F.col("span")
     named = [f.cast("int").alias(f"f{k}") for k, f in enumerate(features(span))]
-    rows = spans.select(F.explode("proposed").alias("span")).select(*named, valid(span).cast("int").alias("valid"))
     columns = [f"f{k}" for k in range(len(named))]
-    counts = rows.groupBy(*columns).agg(F.count("*").alias("n"), F.sum("valid").alias("good")).orderBy(*columns).collect()
-    return grow([(tuple(r)[:-2], r.n, r.good) for r in counts])
+    value = F.xxhash64(F.regexp_replace(span["value"], "[^0-9A-Za-z]", "")).alias("value")
+    rows = spans.select(F.explode("proposed").alias("span")).select(
+        *named, value, valid(span).cast("int").alias("valid"), span["before"].rlike(IMPERSONAL).alias("other"))
+    # However often a value occurs, it has one row for each combination of features from here on.
+    values = rows.groupBy(*columns, "value").agg(F.count("*").alias("n"), F.sum("valid").alias("good"), F.max("other").alias("other"))
+    personal = F.when(F.max("other").over(Window.partitionBy("value")), 0).otherwise(F.col("good"))
+    held = (F.pmod("value", F.lit(HELD_OUT)) == 0).alias("held")
+    counts = (values.select(*columns, held, "n", personal.alias("good"))
+              .groupBy(*columns, "held").agg(F.sum("n").alias("n"), F.sum("good").alias("good")).orderBy(*columns, "held").collect())
+    part = lambda held: [(tuple(r)[: len(columns)], r.n, r.good) for r in counts if r.held == held]
+    return grow(part(False), part(True))
 
 
 def selected(trees: Trees) -> Column:

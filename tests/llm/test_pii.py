@@ -6,7 +6,7 @@ import hashlib
 import random
 import re
 
-from lightmaps.llm.pii import grow, personal_data_report, redacted
+from lightmaps.llm.pii import KINDS, find_personal_data, grow, personal_data_report, redacted
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -71,6 +71,30 @@ def test_thresholds_keep_the_wanted_precision():
     assert grow([]).trees == []
 
 
+def with_check_digit(start):
+    return next(f"{start}{d}" for d in range(10) if luhn(f"{start}{d}"))
+
+
+def test_numbers_that_pass_their_check_can_be_rejected(spark):
+    """Made-up account numbers of 15 digits, and order numbers of 13 that only half of the texts call so."""
+    accounts = [with_check_digit(37828224631000 + 7 * i) for i in range(60)]
+    orders = [with_check_digit(200000000000 + 7 * i) for i in range(60)]
+    texts = [f"Please pay from {a} today" for a in accounts] + [f"About {o} then" for o in orders] + [f"Your order no. {o} has left" for o in orders[::2]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [KINDS[s.kind].name for s in r.spans] for r in find_personal_data(docs).collect()}
+    assert all(found[i] == ["account"] for i in range(60))
+    assert all(found[i] == [] for i in range(60, len(texts)))
+
+
+def test_thresholds_come_from_held_out_spans():
+    row = lambda digits, n, good: ((4, digits, 0, 0, 0, 0, 0, 0), n, good)
+    counts = [row(1, 100, 5), row(2, 100, 95)]
+    accepted = lambda trees: [trees.value(x) >= trees.thresholds.get(4, float("inf")) for x, _, _ in counts]
+    assert accepted(grow(counts)) == [False, True]
+    assert accepted(grow(counts, [row(1, 9, 9), row(2, 9, 9)])) == [True, True]
+    assert accepted(grow(counts, [row(1, 9, 0), row(2, 9, 5)])) == [False, False]
+
+
 def test_columns_of_any_name_stay(spark):
     docs = spark.createDataFrame([("kept", 1, 2, "write to me@example.org", "row")], "found string, proposed int, `a.b` int, text string, row string")
     assert [tuple(r) for r in redacted(docs).collect()] == [("kept", 1, 2, "write to [email]", "row")]
