@@ -7,8 +7,9 @@ join is exact and looks at few blocks:
 * the template words are counted over the whole corpus and put in order, rarest first;
 * a matching block must hold one of a template's rarest words (prefix filter), so only blocks
   around such words are looked at;
-* blocks too short for the threshold are skipped (length filter), and so are those in which the
-  found word stands too late in that order for enough others to follow (positional filter).
+* blocks too short for the threshold are skipped (length filter);
+* words of no template come first in the order, so a found word's place among the block's words tells how
+  many can still match; blocks where that is too few are skipped without a comparison (positional filter).
 """
 
 from __future__ import annotations
@@ -71,6 +72,20 @@ class TemplateIndex:
             for place, word in enumerate(order[: len(order) - need + 1]):
                 self.prefix.setdefault(word, []).append((k, place))
         self.flags = HashFlags(np.array(list(self.prefix), np.uint64))
+        self.known = HashFlags(np.array(sorted({w for order in self.sets for w in order}), np.uint64))
+
+    def candidates(self, words: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """(template, place of the found word in its order, first word) of the blocks that pass all filters."""
+        # Known words before each place of the text.
+        known = np.concatenate(([0], np.cumsum(self.known(words)))).tolist()
+        for at in np.flatnonzero(self.flags(words)).tolist():
+            for k, place in self.prefix.get(int(words[at]), ()):
+                size, need = len(self.words[k]), self.need[k]
+                if len(words) < need:
+                    continue
+                for first in range(max(0, at - size + 1), min(at, max(0, len(words) - size)) + 1):
+                    if known[min(first + size, len(words))] - known[first] >= need:
+                        yield k, place, first
 
     def matches(self, words: np.ndarray) -> list[tuple[int, int, int, float]]:
         """(template, first word, last word, containment) of the matching blocks of one text.
@@ -79,21 +94,16 @@ class TemplateIndex:
         an exact template every place counts.
         """
         found: dict[int, dict[int, int]] = {}
-        for at in np.flatnonzero(self.flags(words)).tolist():
-            for k, place in self.prefix.get(int(words[at]), ()):
-                size, need, order = len(self.words[k]), self.need[k], self.sets[k]
-                if len(words) < need:
-                    continue
-                for first in range(max(0, at - size + 1), min(at, max(0, len(words) - size)) + 1):
-                    if first in found.get(k, ()):
-                        continue
-                    block = words[first : first + size].tolist()
-                    # No earlier word of the order, or this block belongs to that word.
-                    if any(w in block for w in order[:place]):
-                        continue
-                    common = len(set(order[place:]).intersection(block))
-                    if common >= need and (not self.exact[k] or block == self.words[k]):
-                        found.setdefault(k, {})[first] = common
+        for k, place, first in self.candidates(words):
+            if first in found.get(k, ()):
+                continue
+            order, block = self.sets[k], words[first : first + len(self.words[k])].tolist()
+            # No earlier word of the order, or this block belongs to that word.
+            if any(w in block for w in order[:place]):
+                continue
+            common = len(set(order[place:]).intersection(block))
+            if common >= self.need[k] and (not self.exact[k] or block == self.words[k]):
+                found.setdefault(k, {})[first] = common
         out = []
         for k, blocks in found.items():
             size, taken = len(self.words[k]), []

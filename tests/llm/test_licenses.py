@@ -5,7 +5,8 @@ from __future__ import annotations
 import math
 import random
 
-from lightmaps.llm.licenses import NAMES, STATEMENTS, Template, find_statements, license_report
+from lightmaps.llm.licenses import NAMES, STATEMENTS, Template, TemplateIndex, find_statements, license_report
+from lightmaps.llm.words import ALNUM_WORDS, word_hashes
 
 from test_decontaminate import words
 
@@ -41,6 +42,21 @@ def test_every_matching_block_is_found(spark, odd_documents):
                 assert set(mine) <= set(every) and all(any(abs(m - b) < size for m in mine) for b in every)
 
 
+def test_blocks_are_skipped_by_position():
+    index = TemplateIndex((Template("q", "a b c d e", 0.6),), {})
+    blocks = lambda text: {first for _, _, first in index.candidates(word_hashes(text, ALNUM_WORDS))}
+    rare = next(w for w in "abcde" if int(word_hashes(w, ALNUM_WORDS)[0]) == index.sets[0][0])
+    one, two = [w for w in "abcde" if w != rare][:2]
+    assert blocks(f"v w x y {rare} {one} z v w") == set()
+    assert blocks(f"v w x y {rare} {one} {two} v w") == {2, 3, 4}
+
+
+def test_long_text(spark):
+    text = "license " * 300_000 + "MIT License " + "software " * 300_000
+    (row,) = find_statements(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert row.n_words == 600_002 and [(m.template, m.first_word) for m in row.matches] == [(0, 300_000)]
+
+
 def test_report(spark, write_tables, odd_documents):
     docs = odd_documents.select("doc_id", "text").union(spark.createDataFrame([
         (50, "Released under the MIT License. See the MIT\nLICENSE!"),
