@@ -151,9 +151,11 @@ def sketch(grams: np.ndarray) -> bytes:
     """For each bit the parity of the n-grams that fall on it.
 
     An n-gram that two sets don't share changes one bit, so they differ in at least as many n-grams
-    as their sketches do in bits.
+    as their sketches do in bits.  Large sets have a bit for each n-gram, as all sketches that are
+    too small for their sets look alike.
     """
-    return np.packbits(np.bincount((grams % np.uint64(SKETCH)).astype(np.int64), minlength=SKETCH) & 1).tobytes()
+    bits = max(SKETCH, 1 << (len(grams) - 1).bit_length()) if len(grams) else SKETCH
+    return np.packbits(np.bincount((grams % np.uint64(bits)).astype(np.int64), minlength=bits) & 1).tobytes()
 
 
 def document_sets(docs: DataFrame, shingle: int) -> DataFrame:
@@ -177,14 +179,23 @@ def document_signatures(docs: DataFrame, shingle: int, percent: int) -> DataFram
 
 
 def likely(sizes: np.ndarray, sketches: list[bytes], percent: int) -> np.ndarray:
-    """Which sets of a group can be similar to another one of it, by sizes and sketches."""
-    bits = np.frombuffer(b"".join(sketches), np.uint64).reshape(len(sizes), -1)
+    """Which sets of a group can be similar to another one of it, by sizes and sketches.
+
+    The halves of a longer sketch, combined by exclusive or, are the set's sketch of half the length.
+    """
+    lengths = np.array([len(s) for s in sketches])
     keep = np.zeros(len(sizes), bool)
-    for k in range(len(sizes) - 1):
-        apart = np.bitwise_count(bits[k + 1 :] ^ bits[k]).sum(1, dtype=np.int64)
-        near = apart * (100 + percent) <= (sizes[k + 1 :] + sizes[k]) * (100 - percent)
-        keep[k] |= near.any()
-        keep[k + 1 :] |= near
+    for length in np.unique(lengths):
+        own = np.flatnonzero(lengths == length)
+        larger = np.flatnonzero((lengths > length) & (percent * sizes <= 100 * sizes[own].max()))
+        at = np.r_[own, larger]
+        bits = np.stack([np.bitwise_xor.reduce(np.frombuffer(sketches[k], np.uint64).reshape(-1, length // 8), 0) for k in at])
+        for i, k in enumerate(own):
+            rest = at[i + 1 :]
+            apart = np.bitwise_count(bits[i + 1 :] ^ bits[i]).sum(1, dtype=np.int64)
+            near = apart * (100 + percent) <= (sizes[rest] + sizes[k]) * (100 - percent)
+            keep[k] |= near.any()
+            keep[rest[near]] = True
     return keep
 
 

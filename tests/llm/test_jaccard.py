@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from lightmaps.llm import jaccard
@@ -116,3 +117,13 @@ def test_repeated_rows_and_dotted_names(spark):
                                  "doc_id long, text string, `a.b` int")
     rows = sorted((tuple(r) for r in jaccard.unique_documents(docs).collect()), key=str)
     assert rows == [(1, "a b c", 1), (3, "d e f", 1), (None, "d e f", 1), (None, None, None)]
+
+
+def test_sketches_tell_large_sets_apart():
+    """Only sets that are similar stay, also where their sketches differ in length."""
+    rnd = np.random.default_rng(5)
+    draw = lambda n: rnd.integers(0, 1 << 63, n).astype(np.uint64)
+    base = draw(8500)
+    sets = [base[:8000], base, draw(8000), draw(60_000), draw(8500), draw(30), np.zeros(0, np.uint64)]
+    keep = jaccard.likely(np.array([len(s) for s in sets]), [jaccard.sketch(s) for s in sets], 80)
+    assert keep.tolist()[:6] == [True, True, False, False, False, False]
