@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lightmaps.operators.events import EVENT, catalogue_rows, integrate_time
+from lightmaps.operators.psf import spread_for_kernel
 from lightmaps.plans.psf import psf_accumulators
 from lightmaps.presets import NEXT100_PSF, PsfSpec
+from lightmaps.sources.bundles import stored
 from lightmaps.sources.tables import Campaign, read_table
 
 #: An image is done once a step moves less than this share of the event's charge.
@@ -34,17 +36,24 @@ def spread(x: np.ndarray, y: np.ndarray, rings: np.ndarray, spec: PsfSpec = NEXT
 def sharpened(charges: np.ndarray, shares: np.ndarray) -> np.ndarray:
     """Light made at each SiPM, from the charges seen (a row per event), by Richardson-Lucy steps.
 
-    Each event stops by itself, after the first step that moves little.
+    A dark SiPM adds nothing to any step, and a place that no lit SiPM sees has no light after the
+    first one.  So an event's steps only need the shares between its lit SiPMs and the places that
+    they see.  Each event stops by itself, after the first step that moves little.
     """
-    total = charges.sum(axis=1)
-    light = np.repeat(total[:, None] / charges.shape[1], charges.shape[1], axis=1)
-    left = np.arange(len(charges))
-    while len(left):
-        now, seen = light[left], charges[left]
-        expected = now @ shares.T
-        after = now * (np.divide(seen, expected, out=np.zeros_like(seen), where=expected > 0) @ shares)
-        light[left] = after
-        left = left[np.abs(after - now).sum(axis=1) >= SETTLED * total[left]]
+    light = np.zeros(charges.shape)
+    for event, seen in enumerate(charges):
+        total, lit = seen.sum(), np.flatnonzero(seen)
+        places = np.flatnonzero(shares[lit].any(axis=0))
+        seen, part = seen[lit], shares[np.ix_(lit, places)]
+        now = np.full(len(places), total / charges.shape[1])
+        gone = total - now.sum()  # the light that the first step takes from all other places
+        while total > 0:
+            expected = part @ now
+            after = now * (np.divide(seen, expected, out=np.zeros_like(seen), where=expected > 0) @ part)
+            moved, now, gone = np.abs(after - now).sum() + gone, after, 0.0
+            if not moved >= SETTLED * total:
+                break
+        light[event, places] = now
     return light
 
 
@@ -79,4 +88,5 @@ def sipm_images(spark: SparkSession, root: str, campaign: str = "TPC_S2_LT", spe
     camp = Campaign(spark, root, campaign)
     seen = integrate_time(catalogue_rows(camp.table("sns_response"), camp.catalog("sipms"))).where("charge > 0").groupBy(*EVENT).agg(
         F.collect_list("sensor_id").alias("sensors"), F.collect_list(F.col("charge").cast("double")).alias("charges"))
-    return seen.mapInPandas(sharpen, "file_id long, event_id long, sensor_id long, x double, y double, light double")
+    # A few numbers of an event mean a lot of work, so events are dealt out by count, not by bytes.
+    return spread_for_kernel(stored(seen, "sipm-charges"), len(ids)).mapInPandas(sharpen, "file_id long, event_id long, sensor_id long, x double, y double, light double")

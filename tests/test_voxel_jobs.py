@@ -175,3 +175,11 @@ def test_images_follow_the_rule_one_event_at_a_time(spark, medium):
         mine = images.get(event)
         want = {s: v for s, v in zip(sipms.sensor_id, f) if v >= 1}
         assert ({} if mine is None else dict(zip(mine.sensor_id, mine.light))) == pytest.approx(want)
+
+
+def test_an_image_needs_only_the_shares_of_lit_sipms():
+    """Made-up shares between four SiPMs; those of the two dark ones are unknown."""
+    shares = np.array([[0.6, 0.3, 0.1, 0.0], [0.2, 0.5, 0.2, 0.0], [np.nan] * 4, [np.nan] * 4])
+    light = imaging.sharpened(np.array([[30.0, 10.0, 0.0, 0.0], [0.0, 0.0, 0.0, 0.0]]), shares)
+    assert light[0].min() >= 0 and light[0, 3] == 0 and not light[1].any()
+    assert light[0, 0] > light[0, 1] > light[0, 2]
