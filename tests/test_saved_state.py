@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from campaigns import particle, response, run_file, sensor, settings, write_campaign
+from lightmaps.operators import events
 from lightmaps.operators.events import integrate_time
 from lightmaps.plans import light, moments, products, psf
 from lightmaps.presets import Axis, Grid, LightTableSpec
@@ -134,6 +136,13 @@ def test_responses_are_shuffled_once_by_event(spark, small):
     assert plan.count("Exchange hashpartitioning") == 2  # one for the responses, one for the particles
 
 
+def test_tasks_that_sum_responses_hold_a_fixed_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(events, "ROWS_PER_TASK", 1000)
+    rows = spark.range(40_000).selectExpr("id % 7 AS file_id", "id div 40 AS event_id", "id % 40 AS sensor_id", "0L AS time_bin", "id AS charge")
+    held = integrate_time(rows).groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert held.sum() == 40_000 and held.max() < 3000
+
+
 def test_a_campaign_with_one_folder_per_run_file(spark, tmp_path):
     root = light_case(spark, "TPC_S1_LT")
     for name, schema in TABLES.items():
