@@ -71,9 +71,11 @@ def watch_slots(spark: SparkSession, landing: str, root: str, work: str, hours:
     at = lambda part, batch_id: os.path.join(work, part, f"batch={batch_id}")
 
     def take(batch: DataFrame, batch_id: int) -> None:
-        files = batch.where("written_at IS NOT NULL").dropDuplicates(["file_id"]).select("file_id", *SLOT, "written_at")
+        arrived = batch.where("written_at IS NOT NULL").select("file_id", *SLOT, "written_at").persist()
+        files = arrived.dropDuplicates(["file_id"])
         before = spark.read.parquet(at("slots", batch_id - 1)) if batch_id else None
         add_files(before, missing_events(spark, root, files), hours).write.mode("overwrite").parquet(at("slots", batch_id))
+        arrived.unpersist()
         slots = spark.read.parquet(at("slots", batch_id))
         clock = lambda df: df.agg(F.max("last_written").alias("clock"))
         due = slots.withColumn("deadline", F.col("first_written") + F.expr(f"INTERVAL {hours} HOURS")).where("NOT complete")
