@@ -58,12 +58,14 @@ def fold_moments_stream(spark: SparkSession, landing: str, root: str, state_dir:
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         responses = batch.join(files, "file_id", "left_semi")
-        own = restrict_to_files(particles, responses)
+        held = responses.select("file_id").distinct().coalesce(spark.sparkContext.defaultParallelism).persist()
+        own = restrict_to_files(particles, held)
         samples = pmt_samples(responses, own, photons, ids, spec.grid, axes)
         delta = partial_moments(samples, by_file=False)
         if batch_id > 0:
             delta = spark.read.parquet(_version(state_dir, batch_id - 1)).unionByName(delta)
         _write_version(spark, state_dir, batch_id, merge_moments(delta))
+        held.unpersist()
 
     stream = (spark.readStream.schema(SNS_RESPONSE).option("maxFilesPerTrigger", files_per_trigger)
               .parquet(landing))
