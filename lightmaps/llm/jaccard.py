@@ -51,6 +51,8 @@ SAMPLE_DOCUMENTS, FREQUENT = 10_000, 20
 SKETCH = 2048
 #: Counters that n-grams of large groups are counted in by their hash; rare n-grams may share one with frequent ones.
 COUNTERS = 1 << 18
+#: Neighbouring counters that are kept and added up in one row.
+COUNTERS_IN_ROW = 1 << 10
 
 _STEPS = [np.uint64(pow(0xD6E8FEB86659FD93, k + 1, 1 << 64)) for k in range(32)]
 
@@ -232,10 +234,11 @@ def linked(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[
     return links
 
 
-def rarest_ngrams(docs: DataFrame, shingle: int, percent: int) -> Callable[[DataFrame], DataFrame]:
-    """A function like ``document_signatures``, of which the signatures are a set's rarest n-grams in ``docs``.
+def ngram_counts(docs: DataFrame, shingle: int) -> DataFrame:
+    """How many n-grams of each task's texts fall on each counter: (row, counts), COUNTERS_IN_ROW counters to a row.
 
-    How frequent n-grams are is counted over all of ``docs``, in a table of fixed size.
+    Texts that share most of their n-grams fill the same counters in every task, so a row for each
+    counter would repeat them all as often as there are tasks.
     """
     shift = np.uint64(65 - COUNTERS.bit_length())
 
@@ -245,12 +248,35 @@ def rarest_ngrams(docs: DataFrame, shingle: int, percent: int) -> Callable[[Data
             for words in hashed_words(batch.column(0), SPACED_WORDS):
                 for grams in shingle_sets(words, shingle):
                     found += np.bincount((grams >> shift).astype(np.int64), minlength=COUNTERS)
-        at = np.flatnonzero(found)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(found[at])], names=["at", "n"])
+        rows = found.reshape(-1, COUNTERS_IN_ROW)
+        at = np.flatnonzero(rows.any(1))
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array([rows[k].tobytes() for k in at], pa.binary())], names=["row", "counts"])
+
+    return docs.select("text").mapInArrow(count, "row long, counts binary")
+
+
+def added_up(counts: DataFrame) -> np.ndarray:
+    """All COUNTERS counters, each the sum over the rows that ``ngram_counts`` gives for it."""
+
+    def add(rows: pa.Table) -> pa.Table:
+        total = np.zeros(COUNTERS_IN_ROW, np.int64)
+        for one in rows["counts"]:
+            total += np.frombuffer(one.as_py(), np.int64)
+        return pa.table({"row": rows["row"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
+
+    total = np.zeros((COUNTERS // COUNTERS_IN_ROW, COUNTERS_IN_ROW), np.int64)
+    for one in counts.groupBy("row").applyInArrow(add, "row long, counts binary").collect():
+        total[one["row"]] = np.frombuffer(one["counts"], np.int64)
+    return total.ravel()
 
-    totals = docs.select("text").mapInArrow(count, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toPandas()
-    frequency = np.zeros(COUNTERS, np.int64)
-    frequency[totals["at"].to_numpy(np.int64)] = totals["n"].to_numpy(np.int64)
+
+def rarest_ngrams(docs: DataFrame, shingle: int, percent: int) -> Callable[[DataFrame], DataFrame]:
+    """A function like ``document_signatures``, of which the signatures are a set's rarest n-grams in ``docs``.
+
+    How frequent n-grams are is counted over all of ``docs``, in a table of fixed size.
+    """
+    shift = np.uint64(65 - COUNTERS.bit_length())
+    frequency = added_up(ngram_counts(docs, shingle))
 
     def describe(sets: list[np.ndarray]) -> list[pa.Array]:
         first = [s[np.lexsort((s, frequency[s >> shift]))][: len(s) - -(-len(s) * percent // 100) + 1] for s in sets]

@@ -127,3 +127,15 @@ def test_sketches_tell_large_sets_apart():
     sets = [base[:8000], base, draw(8000), draw(60_000), draw(8500), draw(30), np.zeros(0, np.uint64)]
     keep = jaccard.likely(np.array([len(s) for s in sets]), [jaccard.sketch(s) for s in sets], 80)
     assert keep.tolist()[:6] == [True, True, False, False, False, False]
+
+
+def test_counts_of_shared_ngrams_take_few_rows(spark):
+    """Near copies in every task: their n-grams are counted right, without a row for each n-gram and task."""
+    words = [f"w{k}" for k in range(3000)]
+    texts = [" ".join([*words, f"x{i}"]) for i in range(40)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").repartition(8)
+    counts = jaccard.ngram_counts(docs, 5)
+    total = jaccard.added_up(counts)
+    assert total.sum() == sum(len(grams(t, 5)) for t in texts) and total.max() >= 40
+    assert 2900 < np.count_nonzero(total) <= 2996 + 40
+    assert counts.count() <= 8 * jaccard.COUNTERS // jaccard.COUNTERS_IN_ROW < 8 * 2900
