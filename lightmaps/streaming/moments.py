@@ -15,10 +15,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from lightmaps.operators.events import photon_counts, pmt_samples
+from lightmaps.operators.events import catalogue_filter, photon_counts, pmt_samples
 from lightmaps.operators.moments import merge_moments, partial_moments
-from lightmaps.operators.psf import accumulate, accepted_events, ring_charge, ring_entries, sipm_charges
+from lightmaps.operators.psf import accumulate, accepted_events, charges_of, ring_charge, ring_entries
 from lightmaps.presets import NEXT100_PSF, S2_SPEC, LightTableSpec, PsfSpec
 from lightmaps.schemas import PARTICLES, SNS_RESPONSE
 from lightmaps.sources.tables import Campaign, bounded_broadcast, restrict_to_files, sensor_ids
@@ -75,29 +76,54 @@ def fold_moments_stream(spark: SparkSession, landing: str, root: str, state_dir:
     return latest_state(spark, state_dir)
 
 
-def stage_psf_stream(spark: SparkSession, landing: str, table: str, root: str, staging: str,
-                     checkpoint: str, spec: PsfSpec = NEXT100_PSF, files_per_trigger: int = 1) -> None:
-    """Reduce one landed PSF table to per-file staging rows as its files arrive.
-
-    Particles become accepted events ``file_id, event_id, x, y, z_slice``;
-    responses become time-summed SiPM charges.  Each micro-batch writes its
-    own staging folder (replaced on replay), plus the ids of the files it held.
-    """
+def _start_staging(spark: SparkSession, landing: str, table: str, root: str, staging: str,
+                   checkpoint: str, spec: PsfSpec, files_per_trigger: int) -> StreamingQuery:
+    """Start the stream that :func:`stage_psf_stream` waits for."""
     camp = Campaign(spark, root, "TPC_PSF")
     files = bounded_broadcast(camp.run_files().select("file_id"))
     schema = PARTICLES if table == "particles" else SNS_RESPONSE
-    sipms = bounded_broadcast(camp.catalog("sipms").select("sensor_id"))
+    # The catalogue does not change while files arrive, so it is looked up once for all micro-batches.
+    of_sipms = None if table == "particles" else catalogue_filter(camp.catalog("sipms"))
 
     def stage(batch: DataFrame, batch_id: int) -> None:
         rows = batch.join(files, "file_id", "left_semi")
-        reduced = accepted_events(rows, spec) if table == "particles" else sipm_charges(rows, sipms)
+        reduced = accepted_events(rows, spec) if of_sipms is None else charges_of(of_sipms(rows))
         out = os.path.join(staging, table, f"batch={batch_id}")
         reduced.write.mode("overwrite").parquet(os.path.join(out, "rows"))
         rows.select("file_id").distinct().write.mode("overwrite").parquet(os.path.join(out, "files"))
 
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(landing)
-    (stream.writeStream.foreachBatch(stage).option("checkpointLocation", checkpoint)
-     .trigger(availableNow=True).start().awaitTermination())
+    return (stream.writeStream.foreachBatch(stage).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
+
+
+def stage_psf_stream(spark: SparkSession, landing: str, table: str, root: str, staging: str,
+                     checkpoint: str, spec: PsfSpec = NEXT100_PSF, files_per_trigger: int = 1) -> None:
+    """Reduce one landed PSF table to per-file staging rows as its files arrive.
+
+    Particles become accepted events ``file_id, event_id, x, y, z_slice``;
+    responses become time-summed SiPM charges.  Each micro-batch writes its
+    own staging folder (replaced on replay), plus the ids of the files it held.
+    """
+    _start_staging(spark, landing, table, root, staging, checkpoint, spec, files_per_trigger).awaitTermination()
+
+
+def stage_psf_streams(spark: SparkSession, landing: str, root: str, staging: str, checkpoint: str,
+                      files_per_trigger: dict[str, int], spec: PsfSpec = NEXT100_PSF) -> None:
+    """Stage the tables named in ``files_per_trigger`` at the same time, each as :func:`stage_psf_stream` does.
+
+    ``landing`` and ``checkpoint`` hold a folder for each table.  If one stream fails, the others stop too.
+    """
+    started: list[StreamingQuery] = []
+    try:
+        for table, files in files_per_trigger.items():
+            started.append(_start_staging(spark, os.path.join(landing, table), table, root, staging,
+                                          os.path.join(checkpoint, table), spec, files))
+        for query in started:
+            query.awaitTermination()
+    finally:
+        for query in started:
+            query.stop()
 
 
 def _staged(spark: SparkSession, staging: str, table: str, part: str) -> DataFrame | None:

@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime
 import glob
 import os
+import threading
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
 
-from lightmaps.plans import moments
+from campaigns import particle, response, run_file, sensor, settings, write_campaign
+from lightmaps.plans import moments, psf
 from lightmaps.schemas import CONFIGURATION, PARTICLES, RUN_FILES
 from lightmaps.sources.tables import read_table
 from lightmaps.streaming import moments as streams, slots
@@ -38,6 +40,32 @@ def test_a_stop_between_state_and_commit_counts_nothing_twice(spark, tmp_path, m
     assert rows(cells) == rows(moments.merged_state(spark, root, S2)) != []
 
 
+def test_particles_and_responses_are_staged_at_the_same_time(spark, tmp_path, monkeypatch):
+    """Each table waits for the other to be staged too, which never happens where one has to end first."""
+    files, events = range(3), range(4)
+    root = write_campaign(spark, {
+        "run_files": [run_file(f, "TPC_PSF") for f in files], "configuration": [row for f in files for row in settings(f, "100")],
+        "particles": [particle(f, e, 3.0 * e, 1.0 * f, -0.5 - e) for f in files for e in events],
+        "sns_response": [response(f, e, s, t, 1 + e) for f in files for e in events for s in (1000, 1001, 7) for t in (0, 1)],
+        "sipms": [sensor(1000, 0.0, 0.0), sensor(1001, 10.0, 0.0), sensor(1002, 0.0, 10.0)]})
+    landing, staging, checkpoint, state = (str(tmp_path / p) for p in ("landing", "staging", "checkpoint", "state"))
+    both = threading.Barrier(2, timeout=120)
+
+    def together(reduce):
+        def wait(*args):
+            both.wait()
+            return reduce(*args)
+        return wait
+
+    for name in ("accepted_events", "charges_of"):
+        monkeypatch.setattr(streams, name, together(getattr(streams, name)))
+    for table in ("particles", "sns_response"):
+        read_table(spark, root, table).repartition("file_id").write.parquet(os.path.join(landing, table))
+    streams.stage_psf_streams(spark, landing, root, staging, checkpoint, {"particles": 100, "sns_response": 100})
+    rows = lambda df: sorted(tuple(r) for r in df.select("z_slice", "dist_xy", "charge", "entries").where("entries > 0").collect())
+    assert rows(streams.fold_ready_psf_files(spark, root, staging, state)) == rows(psf.psf_accumulators(spark, root)) != []
+
+
 #: Made-up run files: slot, days after the first one, events stated and held.
 ARRIVALS = [
     (1, 0.0, 5, 3), (2, 0.5, 5, 1), (1, 1.0, 5, 4), (3, 2.0, 5, 5), (2, 7.5, 5, 5), (4, 7.6, 5, 0), (1, 8.0, 5, 5),
