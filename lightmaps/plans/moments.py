@@ -33,6 +33,8 @@ from lightmaps.sources.tables import Campaign
 AXES = ("x", "y", "z")
 S1_TWO_STEP_SPEC = LightTableSpec("S1", S1_SPEC.campaign, NEXT100_S1_TWO_STEP)
 MOMENT_COLS = ["N", "sum", "sum2"]
+#: Run files whose moments one task adds up and writes.
+FILES_PER_TASK = 100
 
 
 def moments_metadata(spark: SparkSession, spec: LightTableSpec, sensors: list[int] | None = None) -> DataFrame:
@@ -62,9 +64,15 @@ def _labelled(moments: DataFrame, spec: LightTableSpec) -> DataFrame:
 
 def save_file_moments(spark: SparkSession, root: str, dst: str, spec: LightTableSpec = S2_SPEC,
                       files: DataFrame | None = None) -> str:
-    """Compute and save per-file moments with their grid metadata (one output per file)."""
+    """Compute and save per-file moments with their grid metadata (one output per file).
+
+    Samples are shuffled once, by file, into tasks of about ``FILES_PER_TASK`` files however large the campaign is.
+    """
     samples, ids = campaign_samples(spark, root, spec, AXES, files=files)
-    return write_moments(partial_moments(samples), moments_metadata(spark, spec, ids), dst)
+    tasks = -(-Campaign(spark, root, spec.campaign, files).n_files() // FILES_PER_TASK)
+    many = [tasks] if tasks > int(spark.conf.get("spark.sql.shuffle.partitions")) else []
+    return write_moments(partial_moments(samples.repartition(*many, "file_id")), moments_metadata(spark, spec, ids), dst,
+                         clustered=True)
 
 
 def load_moments(spark: SparkSession, paths: list[str], spec: LightTableSpec = S2_SPEC) -> DataFrame:

@@ -33,6 +33,20 @@ def test_tables_from_saved_moments_need_no_raw_tables(spark, tmp_path):
     assert close(mean[(5.0, 5.0, 15.0)]["PmtR11410_0"], 0.5) and close(mean[(15.0, 15.0, 15.0)]["PmtR11410_total"], 0.0)
 
 
+def test_tasks_that_write_moments_hold_few_files_each(spark, tmp_path, monkeypatch):
+    """40 made-up run files need 20 tasks of two, more than the session's shuffle partitions."""
+    ids = range(40)
+    root = write_campaign(spark, {
+        "run_files": [run_file(f, "TPC_S2_LT") for f in ids], "configuration": [row for f in ids for row in settings(f, "10")],
+        "particles": [particle(f, e, 5.0, 5.0, 5.0) for f in ids for e in (0, 1)],
+        "sns_response": [response(f, e, 0, 0, 1 + f) for f in ids for e in (0, 1)], "pmts": [sensor(0, 0.0, 0.0)]})
+    monkeypatch.setattr(moments, "FILES_PER_TASK", 2)
+    dst = moments.save_file_moments(spark, root, str(tmp_path / "m"), S2)
+    saved = spark.read.parquet(os.path.join(dst, "moments")).select("*", F.col("_metadata.file_name").alias("name")).collect()
+    assert {r.file_id: (r.N, round(r["sum"], 9)) for r in saved} == {f: (2, round((1 + f) / 5, 9)) for f in ids}
+    assert len(saved) == 40 and len({r.name.split("-")[1] for r in saved}) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_a_rerun_replaces_one_file_and_a_second_grid_is_refused(spark, tmp_path):
     root = light_case(spark, "TPC_S2_LT")
     dst = moments.save_file_moments(spark, root, str(tmp_path / "m"), S2)
