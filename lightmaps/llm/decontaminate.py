@@ -14,6 +14,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -239,10 +240,11 @@ def remove_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW,
                     else:
                         changed[k] = cleaned(batch.column(text_at)[k].as_py(), parts)
             if changed:
-                texts = batch.column(text_at).to_pylist()
-                for k, text in changed.items():
-                    texts[k] = text
-                batch = batch.set_column(text_at, batch.schema.field(text_at), pa.array(texts, batch.schema.field(text_at).type))
+                texts = batch.column(text_at)
+                places = np.zeros(batch.num_rows, bool)
+                places[list(changed)] = True
+                cut = pc.replace_with_mask(texts, pa.array(places), pa.array([changed[k] for k in sorted(changed)], texts.type))
+                batch = batch.set_column(text_at, batch.schema.field(text_at), cut)
             yield batch.filter(pa.array(keep))
 
     docs = docs.mapInArrow(scan, docs.schema)

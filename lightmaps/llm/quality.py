@@ -25,6 +25,8 @@ from lightmaps.llm.words import SPACED_WORDS, hashed_words
 SAMPLE_DOCUMENTS = 4000
 #: Consecutive lines that a field learns from one text, at most.  Every line of a text is scored.
 SAMPLE_LINES = 400
+#: Texts whose lines are scored together.
+TEXTS_AT_ONCE = 1000
 #: Least score of a good document.
 THRESHOLD = 0.3
 
@@ -167,6 +169,11 @@ def learn(docs: DataFrame, labels: DataFrame) -> LineField:
 
 
 def _scores(texts: pa.Array, field: LineField) -> np.ndarray:
+    """The scores of a batch, some texts at a time, as their lines take many times the room of the texts."""
+    return np.concatenate([np.zeros(0), *(_scores_at_once(texts.slice(k, TEXTS_AT_ONCE), field) for k in range(0, len(texts), TEXTS_AT_ONCE))])
+
+
+def _scores_at_once(texts: pa.Array, field: LineField) -> np.ndarray:
     features, sizes, counts = line_features(texts)
     text = np.repeat(np.arange(len(counts)), counts)
     total = np.bincount(text, sizes, minlength=len(counts))

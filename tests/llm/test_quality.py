@@ -5,7 +5,9 @@ from __future__ import annotations
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 
+from lightmaps.llm import quality
 from lightmaps.llm.quality import FEATURES, LineField, document_quality, good_documents, learn, score_quality
 
 
@@ -48,3 +50,15 @@ def test_long_labelled_texts_teach_with_some_lines(spark):
     labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, quality int")
     scores = {r.doc_id: r.score for r in score_quality(docs, learn(docs, labels)).collect()}
     assert scores[1] > 0.9 and scores[2] < 0.1
+
+
+def test_a_batch_is_scored_some_texts_at_a_time(monkeypatch):
+    texts = pa.array(["one line\nand another", None, "", "THIRD!! 123\n\nmore words here", "x"] * 5)
+    field = quality.LineField()
+    field.weights[:] = np.linspace(-1, 1, len(field.weights))
+    whole = quality._scores(texts, field)
+    lines, sizes = quality.line_features, []
+    monkeypatch.setattr(quality, "TEXTS_AT_ONCE", 4)
+    monkeypatch.setattr(quality, "line_features", lambda part: sizes.append(len(part)) or lines(part))
+    assert np.allclose(quality._scores(texts, field), whole, atol=1e-12) and len(whole) == 25
+    assert max(sizes) == 4 and sum(sizes) == 25
