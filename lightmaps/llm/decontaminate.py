@@ -14,7 +14,6 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -231,21 +230,20 @@ def remove_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW,
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [part.value for part in shared]
         for batch in batches:
-            keep, changed = np.ones(batch.num_rows, bool), {}
+            # Rows go out slice by slice, so that a batch is never copied whole.
             for words in hashed_words(batch.column(text_at), ALNUM_WORDS):
-                for text, hit in hit_words(words, parts).items():
-                    k = words.first + text
-                    if len(hit) > max_coverage * (words.bounds[text + 1] - words.bounds[text]):
-                        keep[k] = False
-                    else:
-                        changed[k] = cleaned(batch.column(text_at)[k].as_py(), parts)
-            if changed:
-                texts = batch.column(text_at)
-                places = np.zeros(batch.num_rows, bool)
-                places[list(changed)] = True
-                cut = pc.replace_with_mask(texts, pa.array(places), pa.array([changed[k] for k in sorted(changed)], texts.type))
-                batch = batch.set_column(text_at, batch.schema.field(text_at), cut)
-            yield batch.filter(pa.array(keep))
+                part = batch.slice(words.first, len(words.bounds) - 1)
+                keep, found = np.ones(part.num_rows, bool), hit_words(words, parts)
+                if found:
+                    texts = part.column(text_at).to_pylist()
+                    for k, hit in found.items():
+                        if len(hit) > max_coverage * (words.bounds[k + 1] - words.bounds[k]):
+                            keep[k] = False
+                        else:
+                            texts[k] = cleaned(texts[k], parts)
+                    field = part.schema.field(text_at)
+                    part = part.set_column(text_at, field, pa.array(texts, field.type))
+                yield part.filter(pa.array(keep))
 
     docs = docs.mapInArrow(scan, docs.schema)
     return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in columns else docs

@@ -134,13 +134,17 @@ class Signatures:
 
 
 def scanned(docs: DataFrame, shingle: int, schema: str, describe: Callable[[list[np.ndarray]], list[pa.Array]]) -> DataFrame:
-    """doc_id and what ``describe`` makes of the documents' n-gram sets, by ``schema``."""
+    """doc_id and what ``describe`` makes of the documents' n-gram sets, by ``schema``.
+
+    Rows go out slice by slice, as the sets of a whole batch take more room than its texts.
+    """
     names = [field.split()[0] for field in schema.split(", ")]
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [grams for words in hashed_words(batch.column(1), SPACED_WORDS) for grams in shingle_sets(words, shingle)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *describe(sets)], ["doc_id", *names])
+            for words in hashed_words(batch.column(1), SPACED_WORDS):
+                sets = list(shingle_sets(words, shingle))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(words.first, len(sets)), *describe(sets)], ["doc_id", *names])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scan, f"doc_id long, {schema}")
 

@@ -196,12 +196,17 @@ def score_quality(docs: DataFrame, field: LineField) -> DataFrame:
 
 
 def good_documents(docs: DataFrame, field: LineField, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows that score at least ``threshold``, unchanged."""
+    """The rows that score at least ``threshold``, unchanged.
+
+    They go out some texts at a time, so that a batch is never copied whole.
+    """
     at = docs.columns.index("text")
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(_scores(batch.column(at), field) >= threshold))
+            for k in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(k, TEXTS_AT_ONCE)
+                yield part.filter(pa.array(_scores(part.column(at), field) >= threshold))
 
     return docs.mapInArrow(scan, docs.schema)
 

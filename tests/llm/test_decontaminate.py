@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 from functools import partial
+from types import SimpleNamespace
 
 import pyarrow as pa
 
@@ -86,3 +87,14 @@ def test_no_items_or_documents(spark, odd_documents):
     none = spark.createDataFrame([], "item_id long, text string")
     assert all(r.hit_words == [] for r in find_passages(odd_documents, none).collect())
     assert find_passages(odd_documents.limit(0), none).count() == 0
+
+
+def test_cleaned_documents_leave_a_large_batch_in_slices(spark):
+    item = " ".join(f"q{k}" for k in range(12))
+    texts = [None, "", *(" ".join(f"w{i}x{k}" for k in range(150)) + (f" {item} end" if i % 700 == 0 else "") for i in range(2000)), item]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(len(texts))), "text": texts})
+    docs = SimpleNamespace(sparkSession=spark, columns=batch.schema.names, schema=None, mapInArrow=lambda scan, schema: list(scan([batch])))
+    parts = remove_passages(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert max(p.num_rows for p in parts) < 500
+    want = [{"doc_id": i, "text": t and t.replace(item, "\n")} for i, t in enumerate(texts[:-1])]
+    assert pa.Table.from_batches(parts).to_pylist() == want

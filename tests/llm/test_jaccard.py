@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lightmaps.llm import jaccard
@@ -139,3 +140,12 @@ def test_counts_of_shared_ngrams_take_few_rows(spark):
     assert total.sum() == sum(len(grams(t, 5)) for t in texts) and total.max() >= 40
     assert 2900 < np.count_nonzero(total) <= 2996 + 40
     assert counts.count() <= 8 * jaccard.COUNTERS // jaccard.COUNTERS_IN_ROW < 8 * 2900
+
+
+def test_sets_of_a_large_batch_are_described_slice_by_slice(spark):
+    texts = [None, "", *(" ".join(f"w{i}-{k}" for k in range(150)) for i in range(2000))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    at_once = jaccard.scanned(docs, 5, "n long, at_once long", lambda sets: [
+        pa.array([len(s) for s in sets], pa.int64()), pa.array([len(sets)] * len(sets), pa.int64())]).collect()
+    assert [(r.doc_id, r.n) for r in at_once] == [(i, len(grams(t, 5))) for i, t in enumerate(texts)]
+    assert max(r.at_once for r in at_once) < 500

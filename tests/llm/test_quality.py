@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from itertools import product
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -62,3 +63,13 @@ def test_a_batch_is_scored_some_texts_at_a_time(monkeypatch):
     monkeypatch.setattr(quality, "line_features", lambda part: sizes.append(len(part)) or lines(part))
     assert np.allclose(quality._scores(texts, field), whole, atol=1e-12) and len(whole) == 25
     assert max(sizes) == 4 and sum(sizes) == 25
+
+
+def test_good_documents_leave_a_large_batch_in_parts(monkeypatch):
+    monkeypatch.setattr(quality, "TEXTS_AT_ONCE", 4)
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(25)), "text": ["one line\nand another", None, "", "THIRD!! 123", "x"] * 5})
+    docs = SimpleNamespace(columns=batch.schema.names, schema=None, mapInArrow=lambda scan, schema: list(scan([batch])))
+    parts = good_documents(docs, LineField())
+    assert max(p.num_rows for p in parts) <= 4
+    kept = batch.filter(pa.array(quality._scores(batch.column(1), LineField()) >= quality.THRESHOLD))
+    assert pa.Table.from_batches(parts).to_pylist() == kept.to_pylist() and kept.num_rows == 15
